@@ -8,6 +8,10 @@ derived from the data with one small aggregate each, so a job always covers the
 - year and month: the latest statement month;
 - building: the building with most units (lowest id on ties), at its latest statement month;
 - unit: the unit with most payments (lowest id on ties), at its latest payment month.
+
+Import jobs read the incoming files stored beside the tables (`person_rows`, `unit_links`,
+`expense_docs`, `instalment_docs`, `bank_rows`) and publish new table snapshots in a fresh run
+folder under the cluster's shared folder, so every call starts from the stored tables.
 """
 
 from __future__ import annotations
@@ -16,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.model import Ledger
-from hearthbook.plans import audits, billing, exports, fx, intervals, reports
+from hearthbook.plans import analytics, audits, billing, exports, fx, intervals, privacy, reports
+from hearthbook.plans.load import LoadRun
+from hearthbook.session import new_run_dir
+
+# Salt for exported hashes when the caller gives none; real exports pass their own secret.
+DEFAULT_SALT = "hearthbook-export"
 
 
 def latest_statement_year(ledger: Ledger) -> int:
@@ -241,3 +250,85 @@ def expense_category_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def category_share_of_expenses(spark: SparkSession, source: str) -> DataFrame:
     return audits.category_share_of_expenses(_ledger(spark, source))
+
+
+# Imports
+
+def _load_run(spark: SparkSession, source: str, job: str) -> LoadRun:
+    return LoadRun(_ledger(spark, source), new_run_dir(spark, source, job))
+
+
+def import_people(spark: SparkSession, source: str) -> DataFrame:
+    return _load_run(spark, source, "import_people").run_step("import_people").loaded
+
+
+def link_people_units(spark: SparkSession, source: str) -> DataFrame:
+    return _load_run(spark, source, "link_people_units").run_step("link_people_units").loaded
+
+
+def import_ordinary_expenses(spark: SparkSession, source: str) -> DataFrame:
+    return _load_run(spark, source, "import_ordinary").run_step("import_ordinary_expenses").loaded
+
+
+def import_extraordinary_expenses(spark: SparkSession, source: str) -> DataFrame:
+    run = _load_run(spark, source, "import_extraordinary")
+    run.run_step("import_ordinary_expenses")
+    return run.run_step("import_extraordinary_expenses").loaded
+
+
+def import_payments(spark: SparkSession, source: str) -> DataFrame:
+    return _load_run(spark, source, "import_payments").run_step("import_payments").loaded
+
+
+def load_all_files(spark: SparkSession, source: str) -> DataFrame:
+    return _load_run(spark, source, "load_all").run_all()
+
+
+def import_reject_summary(spark: SparkSession, source: str) -> DataFrame:
+    run = _load_run(spark, source, "load_all")
+    run.run_all()
+    return run.reject_summary()
+
+
+# Privacy
+
+def hash_sensitive(spark: SparkSession, source: str) -> DataFrame:
+    return privacy.hash_sensitive(_ledger(spark, source), DEFAULT_SALT)
+
+
+def mask_sensitive(spark: SparkSession, source: str) -> DataFrame:
+    return privacy.mask_sensitive(_ledger(spark, source))
+
+
+# Estimates, samples and models
+
+def approx_distinct_paying_units(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.approx_distinct_paying_units(_ledger(spark, source))
+
+
+def approx_payment_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.approx_payment_quantiles(_ledger(spark, source))
+
+
+def approx_heavy_accounts(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.heavy_accounts(spark.read.parquet(f"{source.rstrip('/')}/bank_rows.parquet"))
+
+
+def sample_payments_for_audit(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.sample_payments(_ledger(spark, source))
+
+
+def household_clusters(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.household_clusters(_ledger(spark, source))
+
+
+def late_payment_risk(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.late_payment_risk(_ledger(spark, source))
+
+
+def expense_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.expense_forecast(_ledger(spark, source))
+
+
+def partition_payments_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.partition_payments_by_month(_ledger(spark, source), source)
