@@ -128,6 +128,8 @@ def late_fee_rows(ledger: Ledger, building_id=None, year=None, month=None,
         rows = charges.join(paid.drop("n_payments"), ["unit_id", "year", "month"], "left")
     else:
         raise ValueError(f"unknown semantics {semantics!r}")
+    # Sums of sums widen to decimal(38,2); narrowing keeps `charge - paid` exact at 8 decimals.
+    rows = rows.withColumn("paid", F.col("paid").cast("decimal(28,2)"))
     charge, paid_c = F.col("charge_exact"), F.col("paid")
     fee = _fee(charge, paid_c, F.col("first_paid_on"), F.col("last_paid_on"), F.col("due1"), F.col("due2"))
     pending = (charge - F.coalesce(paid_c, F.lit(0))).cast(EXACT)
@@ -320,14 +322,16 @@ def debtor_rows(ledger: Ledger, building_id=None, year=None, month=None, semanti
     return fees.join(units, "unit_id").join(people, "person_id")
 
 
-DEBTOR_ORDER = [F.col("fee").desc_nulls_last(), F.col("unit_id").asc(), F.col("year").asc(), F.col("month").asc()]
+def debtor_order() -> list[Column]:
+    """Highest fee first, NULL fees last; ties by unit, year and month."""
+    return [F.col("fee").desc_nulls_last(), F.col("unit_id").asc(), F.col("year").asc(), F.col("month").asc()]
 
 
 def top_debtors(ledger: Ledger, building_id=None, year=None, month=None, semantics="reference",
                 k: int = 3) -> DataFrame:
     """The k unit-months with the highest late fee, with contact details."""
     rows = debtor_rows(ledger, building_id, year, month, semantics)
-    return rows.orderBy(*DEBTOR_ORDER).limit(k).select(*DEBTOR_COLUMNS)
+    return rows.orderBy(*debtor_order()).limit(k).select(*DEBTOR_COLUMNS)
 
 
 def top_debtors_per_building(ledger: Ledger, k: int = 3) -> DataFrame:
@@ -338,7 +342,7 @@ def top_debtors_per_building(ledger: Ledger, k: int = 3) -> DataFrame:
         "building_id", "unit_id", "person_id", "first_name", "last_name", "email", "phone", "year", "month",
         round_money("pending_exact").alias("pending"), round_money("fee_exact").alias("fee"),
         round_money("total_due_exact").alias("total_due"))
-    ranked = top_k_per_group(rows, ["building_id"], DEBTOR_ORDER, k, salt_key="unit_id")
+    ranked = top_k_per_group(rows, ["building_id"], debtor_order(), k, salt_key="unit_id")
     return ranked.select("building_id", F.col("rank").cast("int"), *DEBTOR_COLUMNS)
 
 

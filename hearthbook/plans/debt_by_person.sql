@@ -1,0 +1,7 @@
+-- What each person owes across all their units and months, each month standing alone.
+SELECT u.person_id, CAST(COUNT(DISTINCT lf.unit_id) AS BIGINT) AS n_units, CAST(COUNT(*) AS BIGINT) AS n_months,
+       CAST(SUM(lf.pending) AS DECIMAL(38,6)) AS pending_total, CAST(SUM(lf.fee) AS DECIMAL(38,6)) AS fee_total,
+       CAST(SUM(lf.total_due) AS DECIMAL(38,6)) AS total_due_total
+FROM (__LATE_FEES_CORRECTED__) lf JOIN units u USING (unit_id)
+WHERE lf.pending > 0 AND u.person_id IS NOT NULL
+GROUP BY u.person_id

@@ -1,0 +1,8 @@
+-- Late fees and pending amounts per building and month, each month standing alone.
+WITH f AS (
+  SELECT lf.*, st.building_id FROM (__LATE_FEES_CORRECTED__) lf JOIN statements st USING (statement_id))
+SELECT building_id, year, month, CAST(COUNT(*) AS BIGINT) AS n_units,
+       CAST(COUNT(CASE WHEN fee > 0 THEN 1 END) AS BIGINT) AS n_with_fee,
+       CAST(COALESCE(SUM(fee), 0) AS DECIMAL(38,6)) AS fee_total,
+       CAST(COALESCE(SUM(pending), 0) AS DECIMAL(38,6)) AS pending_total
+FROM f GROUP BY 1, 2, 3

@@ -1,0 +1,26 @@
+-- Late fees with only the payments dated in the statement's own month.
+WITH t AS (SELECT statement_id, CAST(SUM(amount) AS DECIMAL(20,2)) AS total FROM expenses GROUP BY statement_id),
+ch AS (
+  SELECT u.unit_id, st.statement_id, st.year, st.month, st.due1, st.due2,
+         t.total * u.share_pct * 0.01 AS charge
+  FROM statements st JOIN t USING (statement_id) JOIN units u ON u.building_id = st.building_id),
+paid AS (
+  SELECT unit_id, year(paid_on) AS year, month(paid_on) AS month, CAST(SUM(amount) AS DECIMAL(20,2)) AS paid,
+         MIN(paid_on) AS first_paid_on, MAX(paid_on) AS last_paid_on
+  FROM payments WHERE unit_id IS NOT NULL GROUP BY 1, 2, 3),
+f AS (
+  SELECT ch.*, paid.paid, paid.first_paid_on, paid.last_paid_on,
+         ch.charge - COALESCE(paid.paid, 0) AS pending,
+         CASE WHEN ch.charge IS NULL THEN NULL
+              WHEN paid.paid IS NULL OR paid.paid = 0 THEN ch.charge * 0.05
+              ELSE (CASE WHEN paid.first_paid_on > ch.due1 AND paid.first_paid_on <= ch.due2
+                         THEN (ch.charge - paid.paid) * 0.02 ELSE 0 END)
+                 + (CASE WHEN paid.last_paid_on > ch.due2 THEN (ch.charge - paid.paid) * 0.05 ELSE 0 END)
+         END AS fee
+  FROM ch LEFT JOIN paid USING (unit_id, year, month))
+SELECT unit_id, statement_id, year, month,
+       CAST(ROUND(charge, 6) AS DECIMAL(24,6)) AS charge, CAST(paid AS DECIMAL(28,2)) AS paid,
+       first_paid_on, last_paid_on,
+       CAST(ROUND(pending, 6) AS DECIMAL(24,6)) AS pending, CAST(ROUND(fee, 6) AS DECIMAL(24,6)) AS fee,
+       CAST(ROUND(pending + fee, 6) AS DECIMAL(24,6)) AS total_due
+FROM f

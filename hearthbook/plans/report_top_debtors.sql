@@ -1,0 +1,6 @@
+-- The three unit-months with the highest late fee, as the original report ranks them.
+SELECT lf.unit_id, p.person_id, p.first_name, p.last_name, p.email, p.phone, lf.year, lf.month,
+       lf.pending, lf.fee, lf.total_due
+FROM (__LATE_FEES__) lf JOIN units u USING (unit_id) JOIN people p ON p.person_id = u.person_id
+ORDER BY lf.fee DESC NULLS LAST, lf.unit_id, lf.year, lf.month
+LIMIT 3

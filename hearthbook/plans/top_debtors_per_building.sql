@@ -1,0 +1,11 @@
+-- Per building, the three unit-months with the highest late fee, each month standing alone.
+WITH r AS (
+  SELECT st.building_id, lf.unit_id, p.person_id, p.first_name, p.last_name, p.email, p.phone, lf.year, lf.month,
+         lf.pending, lf.fee, lf.total_due,
+         ROW_NUMBER() OVER (PARTITION BY st.building_id
+                            ORDER BY lf.fee DESC NULLS LAST, lf.unit_id, lf.year, lf.month) AS rank
+  FROM (__LATE_FEES_CORRECTED__) lf JOIN statements st USING (statement_id) JOIN units u USING (unit_id)
+  JOIN people p ON p.person_id = u.person_id)
+SELECT building_id, CAST(rank AS INTEGER) AS rank, unit_id, person_id, first_name, last_name, email, phone,
+       year, month, pending, fee, total_due
+FROM r WHERE rank <= 3
