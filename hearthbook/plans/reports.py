@@ -78,9 +78,11 @@ def weekly_cash_flow(ledger: Ledger, start=None, end=None, building_id=None, exp
         has_type = {ORDINARY: matched & ((n_ord > 0) | no_total), EXTRAORDINARY: matched & (n_ext > 0)}
     else:
         ord_v, ext_v = F.col("amount") * n_ord, F.col("amount") * n_ext
+        matched = F.lit(True)
         has_type = {ORDINARY: n_ord > 0, EXTRAORDINARY: n_ext > 0}
 
-    keep = F.lit(True)
+    # Corrected: only payments matched to a statement month count; unmatched ones add zero.
+    keep = matched if corrected else F.lit(True)
     if building_id is not None:
         keep = keep & (F.col("building_id") == F.lit(building_id))
     if expense_type is not None:
@@ -103,7 +105,8 @@ def weekly_cash_flow(ledger: Ledger, start=None, end=None, building_id=None, exp
     running = Window.orderBy("year", "week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return weekly.select(
         "year", "week", "week_start", "week_end", "ordinary", "extraordinary", "total",
-        F.round(F.avg("total").over(everything), 2).cast("decimal(38,2)").alias("period_avg"),
+        round_ratio(F.sum("total").over(everything), F.lit(1), F.count(F.lit(1)).over(everything))
+         .alias("period_avg"),
         F.sum("total").over(running).cast("decimal(38,2)").alias("running_total"),
     ).orderBy("year", "week")
 
