@@ -64,27 +64,20 @@ def building_lookup(buildings: DataFrame) -> DataFrame:
 
 # People
 
-def import_people(raw: DataFrame, people: DataFrame) -> ImportResult:
-    """Validate the people file, normalise clean rows and upsert them into people by national id.
-
-    Reject reasons: blank_id, non_numeric_id (not all digits or above 32 bits), duplicate_id
-    (an id value on several rows, identical rows included, so '012' and '12' collide),
-    invalid_email (raw email not shaped like an address) and missing_email.
-    """
-    src = raw.toDF(*PERSON_FILE_COLUMNS)
-    pid = parse_int_id(F.col("dni"))
-    rows = src.withColumn("person_id", pid)
-    counts = rows.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
-    rows = rows.join(counts, "person_id", "left")
+def person_row_rules() -> list[tuple[Column, str]]:
+    """The rules a person row breaks on its own, over the raw file columns and `person_id`."""
     blank = is_blank(F.col("dni"))
-    classified = rows.withColumn("reasons", reasons(
+    return [
         (blank, "blank_id"),
         (~blank & F.col("person_id").isNull(), "non_numeric_id"),
-        (F.col("_n") > 1, "duplicate_id"),
         (~is_email_like(F.col("email")), "invalid_email"),
         (F.col("email").isNull(), "missing_email"),
-    ))
-    clean = classified.where(F.size("reasons") == 0).select(
+    ]
+
+
+def person_columns() -> list[Column]:
+    """The seven people columns of a clean person row, normalised."""
+    return [
         F.col("person_id").cast("long"),
         normalize_person_name("first_name").alias("first_name"),
         normalize_person_name("last_name").alias("last_name"),
@@ -92,7 +85,22 @@ def import_people(raw: DataFrame, people: DataFrame) -> ImportResult:
         F.trim("phone").alias("phone"),
         F.substring(F.trim("account"), 1, 22).alias("account"),
         F.when(F.trim("tenant") == "1", F.lit(0)).otherwise(F.lit(1)).alias("person_type"),
-    )
+    ]
+
+
+def import_people(raw: DataFrame, people: DataFrame) -> ImportResult:
+    """Validate the people file, normalise clean rows and upsert them into people by national id.
+
+    Reject reasons: blank_id, non_numeric_id (not all digits or above 32 bits), duplicate_id
+    (an id value on several rows, identical rows included, so '012' and '12' collide),
+    invalid_email (raw email not shaped like an address) and missing_email.
+    """
+    src = raw.toDF(*PERSON_FILE_COLUMNS)
+    rows = src.withColumn("person_id", parse_int_id(F.col("dni")))
+    counts = rows.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = rows.join(counts, "person_id", "left")
+    classified = rows.withColumn("reasons", reasons(*person_row_rules(), (F.col("_n") > 1, "duplicate_id")))
+    clean = classified.where(F.size("reasons") == 0).select(*person_columns())
     log = change_log(people, clean, ["person_id"])
     return ImportResult(
         loaded=log,
@@ -312,11 +320,15 @@ def account_units(people: DataFrame, units: DataFrame) -> DataFrame:
 def classify_bank_rows(raw: DataFrame) -> DataFrame:
     """Bank rows trimmed and parsed, with the reasons of the per-row rules."""
     src = raw.toDF(*BANK_FILE_COLUMNS)
-    rows = _trim_all(src, BANK_FILE_COLUMNS)
+    return _trim_all(src, BANK_FILE_COLUMNS).select("*", *bank_parsed_columns())
+
+
+def bank_parsed_columns() -> list[Column]:
+    """`_id`, `_date` and `_amount` parsed from trimmed bank row text; NULL where invalid."""
     pid = parse_int_id(F.col("payment_id"), MAX_LONG)
     date_ok = F.col("paid_on").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
     paid_on = F.when(date_ok, F.try_to_date(F.col("paid_on"), "dd/MM/yyyy"))
-    return rows.select("*", pid.alias("_id"), paid_on.alias("_date"), parse_money(F.col("amount")).alias("_amount"))
+    return [pid.alias("_id"), paid_on.alias("_date"), parse_money(F.col("amount")).alias("_amount")]
 
 
 def _bank_reasons(rows: DataFrame) -> DataFrame:
@@ -327,11 +339,16 @@ def _bank_reasons(rows: DataFrame) -> DataFrame:
                 .groupBy("_id").agg(F.count(F.lit(1)).alias("_versions")))
     rows = rows.join(versions, "_id", "left")
     return rows.withColumn("reasons", reasons(
+        *bank_row_rules(), (F.col("_valid") & (F.col("_versions") > 1), "duplicate_id")))
+
+
+def bank_row_rules() -> list[tuple[Column, str]]:
+    """The rules a parsed bank row breaks on its own."""
+    return [
         (F.col("_id").isNull(), "bad_id"),
         (F.col("_date").isNull(), "bad_date"),
         (F.col("_amount").isNull(), "bad_amount"),
-        (F.col("_valid") & (F.col("_versions") > 1), "duplicate_id"),
-    ))
+    ]
 
 
 def import_payments(raw: DataFrame, people: DataFrame, units: DataFrame, payments: DataFrame) -> ImportResult:

@@ -1,0 +1,63 @@
+"""A stateful stream operator: the distinct rows seen so far for each key, with their copies.
+
+Imports decide per id whether it loads or is rejected, and that decision depends on every
+row of the id received so far, across micro-batches. Spark's streaming aggregations cannot
+keep a per-key set with counts, so this is a grouped-map stateful operator
+(`applyInPandasWithState`). Its state per key is the key's distinct rows and copy counts, so
+it is bounded by the distinct rows of one id, not by how often a row is repeated. Rows arrive
+in Arrow batches; only the counting runs in Python, every rule stays in Spark expressions.
+
+Negative keys are stateless: their rows are final on arrival and only the batch's own rows,
+counted, are emitted.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import Counter
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+KEY_COL = "_key"
+COPIES_COL = "copies"
+# Rows without a valid id are spread over this many negative keys.
+STATELESS_BUCKETS = 64
+
+
+def row_key(valid_id, cols: Sequence[str]):
+    """The id where it is valid; else a negative bucket derived from the row's content."""
+    bucket = -(F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(STATELESS_BUCKETS)) + 1)
+    return F.coalesce(valid_id.cast("long"), bucket)
+
+
+def distinct_versions(rows: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """For each key touched by a micro-batch, every distinct row of that key seen so far and
+    its number of copies (update mode). `rows` has KEY_COL and the text columns `value_cols`."""
+    value_cols = list(value_cols)
+    out_schema = T.StructType([T.StructField(KEY_COL, T.LongType())]
+                              + [T.StructField(c, T.StringType()) for c in value_cols]
+                              + [T.StructField(COPIES_COL, T.LongType())])
+    state_schema = T.StructType([T.StructField("versions", T.StringType())])
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        k = int(key[0])
+        counts: Counter = Counter()
+        if k >= 0 and state.exists:
+            for *values, copies in json.loads(state.get[0]):
+                counts[tuple(values)] = copies
+        for pdf in batches:
+            pdf = pdf[value_cols].astype(object).where(pdf[value_cols].notna(), None)
+            counts.update(pdf.itertuples(index=False, name=None))
+        if k >= 0:
+            state.update((json.dumps([[*values, copies] for values, copies in counts.items()]),))
+        out = pd.DataFrame([[k, *values, copies] for values, copies in counts.items()],
+                           columns=[KEY_COL, *value_cols, COPIES_COL])
+        yield out
+
+    return rows.select(KEY_COL, *value_cols).groupBy(KEY_COL).applyInPandasWithState(
+        update, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
