@@ -103,7 +103,7 @@ def round_ratio(amount: Column, num: Column, den: Column, scale: int = 2) -> Col
 
 def sequence_within_groups(df: DataFrame, group: str | Column, order: Sequence[str | Column],
                            carry: Sequence[str] = (), seq_col: str = "seq",
-                           prev_prefix: str = "prev_") -> DataFrame:
+                           prev_prefix: str = "prev_", weight: str | None = None) -> DataFrame:
     """Number rows 1..n within each group in `order` and attach the previous row's `carry`
     columns, without putting a whole group into one task.
 
@@ -115,7 +115,8 @@ def sequence_within_groups(df: DataFrame, group: str | Column, order: Sequence[s
     rows are checkpointed first so that partition ids stay fixed if tasks are retried.
 
     `group` may be a constant column to number all rows in one global order. When `carry` is
-    used, `order` must be ascending column names.
+    used, `order` must be ascending column names. With `weight`, a row stands for that many
+    consecutive positions and `seq_col` is the first of them.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -126,11 +127,15 @@ def sequence_within_groups(df: DataFrame, group: str | Column, order: Sequence[s
                 .checkpoint(eager=True))
 
     local_w = Window.partitionBy("_part", "_group").orderBy(*order_cols)
-    local = staged.withColumn("_lseq", F.row_number().over(local_w))
+    if weight is None:
+        local = staged.withColumn("_lseq", F.row_number().over(local_w))
+    else:
+        running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = staged.withColumn("_lseq", F.sum(weight).over(running) - F.col(weight) + F.lit(1))
     for c in carry:
         local = local.withColumn(f"_lprev_{c}", F.lag(c).over(local_w))
 
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs = [(F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("_n")]
     if carry:
         assert all(isinstance(c, str) for c in order), "carry needs ascending column names as order"
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order])).alias("_last"))
