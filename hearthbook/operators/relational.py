@@ -4,6 +4,7 @@ rounding and ordered numbering within groups that may be very large."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,21 +85,39 @@ def round_ratio(amount: Column, num: Column, den: Column, scale: int = 2) -> Col
 
     Decimal division in Spark keeps only a few digits when the operands are wide, and rounding
     that result again can be off by one unit. Here the product and quotient are worked out in
-    whole units of 10^-scale with an integer quotient and remainder, which is exact.
+    whole units of 10^-scale with an integer quotient and remainder, which is exact. When the
+    product fits in 64 bits (the usual case) that is done in long arithmetic; otherwise, and for
+    a zero denominator (NULL), in decimal(38,0), which is exact but several times slower.
+    amount * num, in units of 10^-scale, must fit in 38 digits and the result in 31.
     """
     unit = 10 ** scale
     a = (amount * unit).cast("decimal(38,0)")
     n = (num * unit).cast("decimal(38,0)")
     d = (den * unit).cast("decimal(38,0)")
-    prod = (a * n).cast("decimal(38,0)")
+
+    # Long path: the remainder is exact, and (prod - r) / d is a whole number below 2^50, which
+    # the double division returns exactly before it is rounded to the nearest integer.
+    ad, nd, dd = a.cast("double"), n.cast("double"), d.cast("double")
+    fits = ((F.abs(ad) * F.abs(nd) < F.lit(4e18)) & (F.abs(dd) < F.lit(4e18)) & (dd != 0)
+            & (F.abs(ad) * F.abs(nd) < F.lit(1e15) * F.abs(dd)))
+    al, nl, dl = a.try_cast("long"), n.try_cast("long"), d.try_cast("long")
+    prod = F.try_multiply(al, nl)
+    rem = F.try_mod(prod, dl)
+    q_long = F.round((prod - rem).cast("double") / dl.cast("double")).cast("long")
+    step_long = (F.signum(prod) * F.signum(dl)).cast("long")
+    q_long = F.when(F.abs(rem) * 2 >= F.abs(dl), q_long + step_long).otherwise(q_long)
+    fast = q_long.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))
+
+    prod_d = (a * n).cast("decimal(38,0)")
     # Truncate the decimal quotient toward zero. Its last digits may be rounded, but only
     # next to a whole number, where the remainder test below still gives the right result.
-    quot = F.try_divide(prod, d)
+    quot = F.try_divide(prod_d, d)
     q = F.when(quot >= 0, F.floor(quot)).otherwise(F.ceil(quot)).cast("decimal(38,0)")
-    r = prod - q * d
-    step = F.signum(prod) * F.signum(d)
+    r = prod_d - q * d
+    step = F.signum(prod_d) * F.signum(d)
     q = F.when((F.abs(r) * 2 >= F.abs(d)) & (step != 0), q + step.cast("decimal(38,0)")).otherwise(q)
-    return (q / unit).cast(f"decimal(38,{scale})")
+    exact = (q / unit).cast(f"decimal(38,{scale})")
+    return F.when(fits, fast.cast(f"decimal(38,{scale})")).otherwise(exact)
 
 
 def sequence_within_groups(df: DataFrame, group: str | Column, order: Sequence[str | Column],

@@ -9,7 +9,7 @@ number of rows to every join and shuffle after that point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import door_label, month_name_en, week_of_year
@@ -41,13 +41,20 @@ def _with_month_lines(days: DataFrame, ledger: Ledger, how: str = "left") -> Dat
     return joined.join(ml, ["building_id", "year", "month"], how)
 
 
-def _split_parts(amount: Column) -> tuple[Column, Column]:
-    """A payment's ordinary and extraordinary parts, by its statement month's line sums."""
+def _with_split(rows: DataFrame) -> DataFrame:
+    """Adds each payment's ordinary and extraordinary parts, by its statement month's line sums.
+
+    The parts are named columns rather than inlined expressions, so the exact rounding is
+    generated once per row instead of once per use.
+    """
     o = F.coalesce(F.col("ordinary_sum"), F.lit(0)).cast("decimal(28,2)")
     e = F.coalesce(F.col("extraordinary_sum"), F.lit(0)).cast("decimal(28,2)")
-    total = o + e
-    ordinary = F.when(total != 0, round_ratio(amount, o, total, 2)).otherwise(amount.cast("decimal(38,2)"))
-    return ordinary, (amount - ordinary).cast("decimal(38,2)")
+    rows = rows.withColumn("_o", o).withColumn("_t", o + e)
+    amount = F.col("amount")
+    ordinary = F.when(F.col("_t") != 0, round_ratio(amount, F.col("_o"), F.col("_t"), 2)) \
+                .otherwise(amount.cast("decimal(38,2)"))
+    rows = rows.withColumn("_ordinary", ordinary)
+    return rows.withColumn("_extraordinary", (amount - F.col("_ordinary")).cast("decimal(38,2)")).drop("_o", "_t")
 
 
 def weekly_cash_flow(ledger: Ledger, start=None, end=None, building_id=None, expense_type=None,
@@ -70,7 +77,8 @@ def weekly_cash_flow(ledger: Ledger, start=None, end=None, building_id=None, exp
 
     n_ord, n_ext = F.col("ordinary_lines"), F.col("extraordinary_lines")
     if corrected:
-        ordinary, extraordinary = _split_parts(F.col("amount"))
+        rows = _with_split(rows)
+        ordinary, extraordinary = F.col("_ordinary"), F.col("_extraordinary")
         n = F.col("n_payments")
         ord_v, ext_v = ordinary * n, extraordinary * n
         matched = F.col("n_statements").isNotNull()
@@ -114,8 +122,8 @@ def weekly_cash_flow(ledger: Ledger, start=None, end=None, building_id=None, exp
 def weekly_cash_flow_by_building(ledger: Ledger) -> DataFrame:
     """Weekly collections per building, each payment split once, with running totals per building."""
     rows = _with_month_lines(payment_days(ledger.payments, by_amount=True), ledger, how="inner")
-    rows = rows.where((F.col("ordinary_lines") + F.col("extraordinary_lines")) > 0)
-    ordinary, extraordinary = _split_parts(F.col("amount"))
+    rows = _with_split(rows.where((F.col("ordinary_lines") + F.col("extraordinary_lines")) > 0))
+    ordinary, extraordinary = F.col("_ordinary"), F.col("_extraordinary")
     n = F.col("n_payments")
     weekly = (rows.withColumn("week", week_of_year("paid_on"))
               .groupBy("building_id", "year", "week")
@@ -140,8 +148,8 @@ def collections_by_type(ledger: Ledger, year: int, building_id=None, semantics:
     rows = filter_optional(rows, building_id=building_id)
     n_ord, n_ext = F.col("ordinary_lines"), F.col("extraordinary_lines")
     if corrected:
-        rows = rows.where((n_ord + n_ext) > 0)
-        ordinary, extraordinary = _split_parts(F.col("amount"))
+        rows = _with_split(rows.where((n_ord + n_ext) > 0))
+        ordinary, extraordinary = F.col("_ordinary"), F.col("_extraordinary")
         n = F.col("n_payments")
         parts = [(ORDINARY, ordinary * n, n_ord > 0), (EXTRAORDINARY, extraordinary * n, n_ext > 0)]
     else:

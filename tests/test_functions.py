@@ -81,3 +81,36 @@ def test_masks_and_hashes(spark):
     import hashlib
     expected = hashlib.sha256(b"s3cret12345678").hexdigest()
     assert _one_col(spark, ["12345678", None], lambda c: salted_sha256(c, "s3cret")) == [expected, None]
+
+
+def test_round_ratio_matches_exact_decimal_on_random_values(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal as D
+    rnd = random.Random(7)
+
+    def money(digits):
+        return D(rnd.randint(-10 ** digits, 10 ** digits)).scaleb(-2)
+    rows = []
+    for _ in range(3000):
+        # Mostly everyday magnitudes (long path), some wide ones (decimal path), zeros and ties.
+        da, dn, dd = rnd.choice([(9, 9, 9), (11, 12, 12), (16, 18, 18), (16, 18, 3), (3, 3, 1)])
+        a, n, d = money(da), money(dn), money(dd)
+        # Stay inside the function's domain: a result below 10^31 in cents.
+        if d == 0 or abs(a * n / d) < D(10) ** 29:
+            rows.append((a, n, d))
+    rows += [(D("0.01"), D("1.00"), D("2.00")), (D("-0.01"), D("1.00"), D("2.00")), (D("0.03"), D("1.00"), D("-2.00")),
+             (D("5.00"), D("1.00"), D("0.00")), (D("0.00"), D("7.00"), D("3.00"))]
+    df = spark.createDataFrame(rows, "a decimal(18,2), n decimal(28,2), d decimal(28,2)")
+    got = [r[0] for r in df.select(round_ratio(F.col("a"), F.col("n"), F.col("d"))).collect()]
+
+    def exact(a, n, d):
+        if d == 0:
+            return None
+        q = (a * 100 * n * 100) / (d * 100)     # in whole cents
+        whole = abs(q).quantize(D(1), rounding=ROUND_HALF_UP)
+        return (whole if q >= 0 else -whole).scaleb(-2)
+    from decimal import localcontext
+    with localcontext() as ctx:
+        ctx.prec = 100
+        want = [exact(*r) for r in rows]
+    assert got == want
