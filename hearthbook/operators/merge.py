@@ -23,9 +23,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def change_log(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each source row with action 'UPDATE' when its key is in target (changed or not), else 'INSERT'."""
+    """Each source row with action 'UPDATE' when its key is in target (changed or not), else 'INSERT'.
+
+    The target's keys are semi-joined with the source's first, so only keys present in both
+    travel; the target, which grows with history, is scanned but never shuffled whole when the
+    incoming batch is small enough to broadcast.
+    """
     keys = list(keys)
-    present = target.select(*keys).distinct().withColumn("_present", F.lit(True))
+    present = (target.select(*keys).join(source.select(*keys), keys, "left_semi").distinct()
+               .withColumn("_present", F.lit(True)))
     return (source.join(present, keys, "left")
             .select(F.when(F.col("_present"), F.lit("UPDATE")).otherwise(F.lit("INSERT")).alias("action"),
                     *[F.col(c) for c in source.columns]))
