@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from hearthbook.model import SCHEMAS
 from hearthbook.operators.merge import join_path
 from hearthbook.streaming.sink import (
-    BATCH_COL, batch_writer, file_stream, latest_per_key, read_batches, run_until_caught_up,
+    BATCH_COL, batch_writer, compact, file_stream, latest_per_key, read_batches, run_until_caught_up,
 )
 
 DAILY_SCHEMA = T.StructType([
@@ -77,3 +77,15 @@ def unit_month_paid(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current unit-month totals, from each key's latest update."""
     updates = read_batches(spark, join_path(state_dir, "updates"), UNIT_MONTH_SCHEMA)
     return latest_per_key(updates, ["unit_id", "year", "month"]).drop(BATCH_COL)
+
+
+def compact_daily_collections(spark: SparkSession, state_dir: str) -> None:
+    """Snapshot each building-day's latest totals so later reads skip the older batches."""
+    compact(spark, join_path(state_dir, "updates"), DAILY_SCHEMA,
+            lambda rows: latest_per_key(rows, ["building_id", "paid_on"]))
+
+
+def compact_unit_month_paid(spark: SparkSession, state_dir: str) -> None:
+    """Snapshot each unit-month's latest totals so later reads skip the older batches."""
+    compact(spark, join_path(state_dir, "updates"), UNIT_MONTH_SCHEMA,
+            lambda rows: latest_per_key(rows, ["unit_id", "year", "month"]))

@@ -38,6 +38,8 @@ def test_daily_collections_update_old_dates_and_survive_restarts(spark, tmp_path
     collections.stream_daily_collections(spark, landing, units, state)
     assert _rows(collections.daily_collections(spark, state)) == [(10, D(2024, 3, 1), 2, Decimal("15.50"))]
     collections.stream_daily_collections(spark, landing, units, state)   # restart, nothing new
+    collections.compact_daily_collections(spark, state)
+    assert _rows(collections.daily_collections(spark, state)) == [(10, D(2024, 3, 1), 2, Decimal("15.50"))]
     _land(spark, late, SCHEMAS["payments"], landing)
     collections.stream_daily_collections(spark, landing, units, state)
     got = _rows(collections.daily_collections(spark, state))
@@ -70,6 +72,7 @@ def test_bank_stream_equals_batch_import(spark, tmp_path):
     _land(spark, BANK_1, schema, landing)
     imports.stream_bank_payments(spark, landing, people, units, state)
     assert 1003 in [r[0] for r in imports.streamed_payments(spark, state).collect()]
+    imports.compact_outcomes(spark, state, imports.BANK_OUTCOMES)
     _land(spark, BANK_2, schema, landing)
     imports.stream_bank_payments(spark, landing, people, units, state)
     empty = spark.createDataFrame([], SCHEMAS["payments"])
@@ -96,6 +99,7 @@ def test_people_stream_retracts_repeated_ids(spark, tmp_path):
     assert 33333333 in [r[1] for r in imports.streamed_people_changes(spark, state, people).collect()]
     _land(spark, PEOPLE_2, schema, landing)
     imports.stream_people_import(spark, landing, state)
+    imports.compact_outcomes(spark, state, imports.PEOPLE_OUTCOMES)
     batch = ingest.import_people(spark.createDataFrame(PEOPLE_1 + PEOPLE_2, schema), people)
     assert _rows(imports.streamed_people_changes(spark, state, people)) == _rows(batch.loaded)
     assert sorted(map(tuple, imports.streamed_people_rejects(spark, state).collect())) == \
