@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.llm.tables import without
 from hearthbook.llm.toxicity import NOT_ALPHANUMERIC
 from hearthbook.llm.words import Piece, Words, find_words, pieces
 
@@ -209,3 +210,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
             (done["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], done["end"]))).alias("n"),
             F.greatest(span["end"], done["end"]).alias("end")))
     return result.drop("text_hash").withColumn("n_hit", covered["n"].cast("long"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The documents without any benchmark passage, with all their columns."""
+    found = find_benchmark_passages(docs, benchmark, text=text, doc_id=doc_id)
+    return without(docs, found.where(F.col("n_hit") > 0), doc_id)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.llm.tables import without
+
 
 def normalized_text(text: str = "text") -> Column:
     """The text with each run of ASCII white space replaced by one space; null counts as empty."""
@@ -40,6 +42,5 @@ def duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
 
 
 def drop_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    gone = duplicate_groups(docs, text, doc_id).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_gone")), "left_anti")
+    """The documents that stay, with all their columns; one without an id always stays."""
+    return without(docs, duplicate_groups(docs, text, doc_id).where(~F.col("kept")), doc_id)

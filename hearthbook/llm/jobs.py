@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import decontamination, exact_dedup, mixing, toxicity
+from hearthbook.llm import decontamination, exact_dedup, mixing, similarity_join, toxicity
 from hearthbook.llm.tables import read_table
 
 #: Sources in the order of their names get these weights in turn, and together this share of all words.
@@ -18,6 +18,11 @@ MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
 TOXIC_FROM = 0.3
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its class of texts that share 90 % of their three-word shingles."""
+    return similarity_join.similar_documents(read_table(spark, folder, "documents"), width=3, percent=90)
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthbook.session import shared_dir
 
@@ -23,3 +24,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark)}/hearthbook/corpus/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without(docs: DataFrame, gone: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The documents whose id isn't among the doc_id of `gone`.
+
+    The ids are stored first: Spark then knows their size, and broadcasts them only while they
+    are few; otherwise it shuffles the documents.
+    """
+    ids = stored(gone.select(F.col("doc_id").alias("_gone")).where(F.col("_gone").isNotNull()).distinct(), "removed-ids")
+    return docs.join(ids, F.col(doc_id) == F.col("_gone"), "left_anti")
