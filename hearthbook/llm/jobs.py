@@ -9,13 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import decontamination, exact_dedup, mixing, similarity_join, toxicity
+from hearthbook.llm import decontamination, exact_dedup, extraction, mixing, similarity_join, toxicity, url_rules
 from hearthbook.llm.tables import read_table
 
 #: Sources in the order of their names get these weights in turn, and together this share of all words.
 MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
 #: A text at or above this score is taken as toxic.
 TOXIC_FROM = 0.3
+#: Hosts (with their subdomains) and the start of the path that are blocked or allowed outright.
+URL_RULES = (
+    url_rules.UrlRule("net", "/", url_rules.BLOCK),
+    url_rules.UrlRule("example.net", "/en/", url_rules.ALLOW),
+    url_rules.UrlRule("example.com", "/de/", url_rules.BLOCK),
+    url_rules.UrlRule("org", "/fr/", url_rules.ALLOW),
+)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +57,16 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "longest_match")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages")
+    found = extraction.extract_main_text(pages.select("page_id", "url", "html"), extraction.train_labeller(pages))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    judged = url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hearthbook.llm.words import find_words, mix, pieces, prefix_hashes
 
@@ -140,6 +141,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     Null and empty texts get the score of a text without any known word.
     """
+    docs = docs.drop("toxicity")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text)
 
@@ -156,8 +158,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             scores = 1 / (1 + np.exp(-np.clip(scores, -40, 40)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
 
-    schema = docs.drop("toxicity").schema.add("toxicity", "double")
-    return docs.drop("toxicity").mapInArrow(score, schema)
+    return docs.mapInArrow(score, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
 
 
 def is_held_out(doc_id: Column) -> Column:
