@@ -36,7 +36,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 48, 16, 16
 INPUTS = PATH_SLOTS + WORD_SLOTS + 4
 
-_markup = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<skip>" + "|".join(SKIPPED) + r")\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<skip>" + "|".join(SKIPPED) + r")\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
                      r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
                      re.DOTALL | re.IGNORECASE)
 _named = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -64,7 +64,7 @@ def page_blocks(page: str | None) -> list[Block]:
 
     at, links = 0, 0
     page = page or ""
-    for found in _markup.finditer(page):
+    for found in MARKUP.finditer(page):
         if found.start() > at:
             parts.append(page[at:found.start()])
             linked += (found.start() - at) if links else 0

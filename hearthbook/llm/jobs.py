@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import decontamination, exact_dedup, extraction, mixing, similarity_join, toxicity, url_rules
+from hearthbook.llm import decontamination, exact_dedup, extraction, language, mixing, similarity_join, toxicity, url_rules
 from hearthbook.llm.tables import read_table
 
 #: Sources in the order of their names get these weights in turn, and together this share of all words.
@@ -70,3 +70,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     judged = url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, learned from the documents' texts."""
+    return language.identify_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
