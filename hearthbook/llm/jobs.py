@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import decontamination, exact_dedup, extraction, language, mixing, similarity_join, toxicity, url_rules
+from hearthbook.llm import decontamination, exact_dedup, extraction, language, mixing, repeats, similarity_join, toxicity, url_rules
 from hearthbook.llm.tables import read_table
 
 #: Sources in the order of their names get these weights in turn, and together this share of all words.
@@ -75,3 +75,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every page, learned from the documents' texts."""
     return language.identify_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of earlier text, and a hash of the rest."""
+    found = repeats.find_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
