@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import decontamination, exact_dedup, extraction, language, mixing, repeats, similarity_join, toxicity, url_rules
+from hearthbook.llm import decontamination, exact_dedup, extraction, language, mixing, passages, repeats, similarity_join, toxicity, url_rules
 from hearthbook.llm.tables import read_table
 
 #: Sources in the order of their names get these weights in turn, and together this share of all words.
@@ -82,3 +82,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.find_repeats(read_table(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 30 words or more that a document shares with an earlier one, small changes allowed."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
