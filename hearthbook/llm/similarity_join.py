@@ -145,7 +145,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     as documents of their own with that id.
 
     Copies are joined through the hash of their set, never in pairs. In a group, documents are first
-    compared with the group's leader; two that are linked to it need no comparison of their own, which
+    compared with leaders; two that are tied together by these need no comparison of their own, which
     keeps a huge group of near copies from being compared pair by pair. Hashes have 64 bits: that two
     unlike sets pass for equal is possible, at odds of about 1 to 10^19 a pair.
     """
@@ -171,18 +171,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     chosen = stored(opened.groupBy("set_id").agg(F.min("doc_id").alias("_id"), F.count(F.lit(1)).alias("_n")).drop("_n"), "compared")
     grams = stored(_ngrams_of(docs, chosen, width, text, doc_id), "ngrams")
 
-    a, b = opened.alias("a"), members.alias("b")
-    first = a.join(b, (F.col("a.group") == F.col("b.set_id")) & (F.col("a.set_id") != F.col("b.set_id")) & may_be_similar(percent))
-    to_leader = stored(compare(first.select(F.col("a.set_id").alias("a_id"), F.col("b.set_id").alias("b_id")), grams, percent),
-                       "links-to-leaders")
-    led = to_leader.select(F.col("a_id").alias("set_id"), F.col("b_id").alias("group"), F.lit(True).alias("led"))
-    a = opened.join(led, ["set_id", "group"], "left").alias("a")
-    b = members.join(led, ["set_id", "group"], "left").alias("b")
-    rest = a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.set_id") < F.col("b.set_id"))
-                  & (F.col("a.led").isNull() | F.col("b.led").isNull()) & may_be_similar(percent))
+    near = _links_to_leaders(opened, members, grams, percent)
+    parts = stored(connected_components(near), "near-leaders").withColumnRenamed("node", "set_id")
+    a = opened.join(parts, "set_id", "left").alias("a")
+    b = members.join(parts, "set_id", "left").alias("b")
+    apart = F.coalesce("a.component", "a.set_id") != F.coalesce("b.component", "b.set_id")
+    rest = a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.set_id") < F.col("b.set_id")) & apart & may_be_similar(percent))
     links = compare(rest.select(F.col("a.set_id").alias("a_id"), F.col("b.set_id").alias("b_id")).distinct(), grams, percent)
-    links = links.unionByName(to_leader).select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
 
+    # What is linked to leaders already counts as one node.
+    ends = parts.select("set_id", "component")
+    links = (links.join(ends.toDF("a_id", "src"), "a_id", "left").join(ends.toDF("b_id", "dst"), "b_id", "left")
+             .select(F.coalesce("src", "a_id").alias("src"), F.coalesce("dst", "b_id").alias("dst"))
+             .unionAll(parts.select(F.col("set_id"), F.col("component"))))
     found = connected_components(links).withColumnRenamed("node", "set_id")
     classes = (sets.where(F.col("set_id").isNotNull()).groupBy("set_id")
                .agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_copies"))
@@ -194,6 +195,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
         "doc_id", "n_shingles", F.coalesce("_smallest", "doc_id").alias("component_id"))
 
 
+def _links_to_leaders(opened: DataFrame, members: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) of documents to leaders of the groups they opened.
+
+    Of a group of n members about the square root of n are leaders, chosen by hash. In a huge group of near
+    copies they tie nearly all documents together; the caller compares only what is still apart.
+    """
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_size"))
+    leaders = members.join(sizes, "group").where(F.pmod(F.xxhash64("set_id"), F.ceil(F.sqrt("_size"))) == 0)
+    pairs = opened.alias("a").join(leaders.alias("b"), (F.col("a.group") == F.col("b.group"))
+                                   & (F.col("a.set_id") != F.col("b.set_id")) & may_be_similar(percent))
+    links = compare(pairs.select(F.col("a.set_id").alias("a_id"), F.col("b.set_id").alias("b_id")), grams, percent)
+    return links.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
+
+
 def _ngrams_of(docs: DataFrame, chosen: DataFrame, width: int, text: str, doc_id: str) -> DataFrame:
     """The n-gram hashes of one document of each chosen set: set_id, grams."""
 
