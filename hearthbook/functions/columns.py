@@ -46,7 +46,7 @@ def parse_month_es(c: ColumnOrName) -> Column:
     return F.when(pos > 0, pos.cast("int"))
 
 
-MONEY_SHAPE = r"^-?[0-9.,]*[0-9][0-9.,]*$"
+MONEY_SHAPE = r"^-?[0-9.,]*[0-9][0-9.,]*\z"
 
 
 def parse_money(c: ColumnOrName) -> Column:
@@ -60,9 +60,9 @@ def parse_money(c: ColumnOrName) -> Column:
     s = F.trim(_col(c))
     negative = s.startswith("-")
     body = F.regexp_replace(s, r"^-", "")
-    has_decimals = body.rlike(r"[.,][0-9]{1,2}$")
-    whole = F.when(has_decimals, F.regexp_extract(body, r"^(.*)[.,][0-9]{1,2}$", 1)).otherwise(body)
-    cents = F.when(has_decimals, F.regexp_extract(body, r"[.,]([0-9]{1,2})$", 1)).otherwise(F.lit("0"))
+    has_decimals = body.rlike(r"[.,][0-9]{1,2}\z")
+    whole = F.when(has_decimals, F.regexp_extract(body, r"^(.*)[.,][0-9]{1,2}\z", 1)).otherwise(body)
+    cents = F.when(has_decimals, F.regexp_extract(body, r"[.,]([0-9]{1,2})\z", 1)).otherwise(F.lit("0"))
     digits = F.regexp_replace(whole, r"[.,]", "")
     text = F.concat(
         F.when(negative, F.lit("-")).otherwise(F.lit("")),
@@ -76,7 +76,7 @@ def parse_money(c: ColumnOrName) -> Column:
 def parse_int_id(c: ColumnOrName, max_value: int = 2147483647) -> Column:
     """Trimmed all-digit text within [0, max_value] as a long; NULL otherwise. '012' is 12."""
     s = F.trim(_col(c))
-    value = F.when(s.rlike(r"^[0-9]+$"), s.try_cast("decimal(38,0)"))
+    value = F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("decimal(38,0)"))
     return F.when(value <= F.lit(max_value), value.cast("long"))
 
 

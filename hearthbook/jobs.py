@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.model import Ledger
-from hearthbook.plans import analytics, audits, billing, exports, fx, intervals, privacy, reports
+from hearthbook.plans import analytics, audits, billing, exports, fx, intervals, privacy, reports, reversals
 from hearthbook.plans.load import LoadRun
 from hearthbook.session import new_run_dir
 
 # Salt for exported hashes when the caller gives none; real exports pass their own secret.
 DEFAULT_SALT = "hearthbook-export"
 
+# The year that the incoming expense documents are for: they name a month only.
+DOCUMENT_YEAR = 2026
+
 
 def latest_statement_year(ledger: Ledger) -> int:
     return ledger.statements.agg(F.max("year")).first()[0]
@@ -254,8 +257,8 @@ def category_share_of_expenses(spark: SparkSession, source: str) -> DataFrame:
 
 # Imports
 
-def _load_run(spark: SparkSession, source: str, job: str) -> LoadRun:
-    return LoadRun(_ledger(spark, source), new_run_dir(spark, source, job))
+def _load_run(spark: SparkSession, source: str, job: str, year: int = DOCUMENT_YEAR) -> LoadRun:
+    return LoadRun(_ledger(spark, source), new_run_dir(spark, source, job), year)
 
 
 def import_people(spark: SparkSession, source: str) -> DataFrame:
@@ -266,12 +269,12 @@ def link_people_units(spark: SparkSession, source: str) -> DataFrame:
     return _load_run(spark, source, "link_people_units").run_step("link_people_units").loaded
 
 
-def import_ordinary_expenses(spark: SparkSession, source: str) -> DataFrame:
-    return _load_run(spark, source, "import_ordinary").run_step("import_ordinary_expenses").loaded
+def import_ordinary_expenses(spark: SparkSession, source: str, year: int = DOCUMENT_YEAR) -> DataFrame:
+    return _load_run(spark, source, "import_ordinary", year).run_step("import_ordinary_expenses").loaded
 
 
-def import_extraordinary_expenses(spark: SparkSession, source: str) -> DataFrame:
-    run = _load_run(spark, source, "import_extraordinary")
+def import_extraordinary_expenses(spark: SparkSession, source: str, year: int = DOCUMENT_YEAR) -> DataFrame:
+    run = _load_run(spark, source, "import_extraordinary", year)
     run.run_step("import_ordinary_expenses")
     return run.run_step("import_extraordinary_expenses").loaded
 
@@ -280,16 +283,21 @@ def import_payments(spark: SparkSession, source: str) -> DataFrame:
     return _load_run(spark, source, "import_payments").run_step("import_payments").loaded
 
 
-def load_all_files(spark: SparkSession, source: str) -> DataFrame:
-    return _load_run(spark, source, "load_all").run_all()
+def load_all_files(spark: SparkSession, source: str, year: int = DOCUMENT_YEAR) -> DataFrame:
+    return _load_run(spark, source, "load_all", year).run_all()
 
 
-def import_reject_summary(spark: SparkSession, source: str) -> DataFrame:
-    run = _load_run(spark, source, "load_all")
+def import_reject_summary(spark: SparkSession, source: str, year: int = DOCUMENT_YEAR) -> DataFrame:
+    run = _load_run(spark, source, "load_all", year)
     run.run_all()
     return run.reject_summary()
 
 
+def payment_reversals(spark: SparkSession, source: str) -> DataFrame:
+    entries = spark.read.parquet(f"{source.rstrip('/')}/bank_entries.parquet")
+    return reversals.match_reversals(_ledger(spark, source).payments, entries)
+
+
 # Privacy
 
 def hash_sensitive(spark: SparkSession, source: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.model import ORDINARY, Ledger
+from hearthbook.operators.components import connected_components
 from hearthbook.plans.billing import charge_rows, unit_month_paid
 from hearthbook.plans.reports import payment_days
-from hearthbook.session import dataset_dir
+from hearthbook.session import new_run_dir
 
 
 def approx_distinct_paying_units(ledger: Ledger, lg_k: int = 14) -> DataFrame:
@@ -62,35 +63,23 @@ def sample_payments(ledger: Ledger, fraction: float = 0.01, seed: int = 42) -> D
             .select("payment_id", "unit_id", "building_id", "paid_on", "amount"))
 
 
-def household_clusters(ledger: Ledger, max_rounds: int = 50) -> DataFrame:
+def household_clusters(ledger: Ledger) -> DataFrame:
     """People linked through a shared account, email or phone, chaining links of any length.
 
-    People and the values they hold form a bipartite graph. Each round gives every value the
-    smallest label of its holders and every person the smallest label of its values; labels
-    start as person ids, so they converge to the smallest id of each connected group. Values
-    are never expanded into pairs of people, and each round is checkpointed.
+    All holders of a value are linked to the smallest of them, so a value with many holders gives
+    as many links, never pairs of people.
     """
     p = ledger.people
     held = (p.select("person_id", F.concat(F.lit("a:"), "account").alias("value"))
             .unionByName(p.select("person_id", F.concat(F.lit("e:"), "email").alias("value")))
             .unionByName(p.select("person_id", F.concat(F.lit("p:"), "phone").alias("value")))
             .where(F.col("value").isNotNull()))
-    shared = held.groupBy("value").agg(F.countDistinct("person_id").alias("n")).where(F.col("n") >= 2)
-    edges = held.join(shared.select("value"), "value", "left_semi").distinct().checkpoint()
-    labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint()
-    for _ in range(max_rounds):
-        value_label = edges.join(labels, "person_id").groupBy("value").agg(F.min("label").alias("label"))
-        new = (edges.join(value_label, "value").groupBy("person_id").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "person_id") \
-                     .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("person_id", F.col("label").alias("cluster_id"), "cluster_size")
+    shared = (held.groupBy("value").agg(F.min("person_id").alias("dst"), F.max("person_id").alias("_last"))
+              .where(F.col("dst") < F.col("_last")))
+    clusters = connected_components(held.join(shared, "value").select(F.col("person_id").alias("src"), "dst"))
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "component").select(
+        F.col("node").alias("person_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def late_labels(ledger: Ledger) -> DataFrame:
@@ -110,12 +99,11 @@ def late_labels(ledger: Ledger) -> DataFrame:
 
 def late_payment_risk(ledger: Ledger, train_until: tuple[int, int] = (2025, 6),
                       score_from: tuple[int, int] = (2025, 7), score_until: tuple[int, int] = (2025, 12),
-                      prior_weight: float = 4.0, recent_months: int = 6, recent_weight: float = 0.5) -> DataFrame:
+                      prior_weight: float = 4.0) -> DataFrame:
     """Risk in [0, 1] that a unit pays a month's charge late or not at all.
 
-    Learned from the training months: the unit's share of late months, shrunk towards its
-    building's share by `prior_weight` pseudo-months, blended with the same rate over its most
-    recent `recent_months` training months. All of it is grouped aggregation.
+    The share of the unit's training months that were late, shrunk towards its building's share by
+    `prior_weight` pseudo-months; a building without training months counts as one half.
     """
     labels = late_labels(ledger).withColumn("_m", F.col("year") * 12 + F.col("month"))
     t_end = train_until[0] * 12 + train_until[1]
@@ -123,17 +111,11 @@ def late_payment_risk(ledger: Ledger, train_until: tuple[int, int] = (2025, 6),
     train = labels.where(F.col("_m") <= t_end).withColumn("_late", F.col("late").cast("double"))
     building = train.groupBy("building_id").agg(F.avg("_late").alias("b_rate"))
     unit = train.groupBy("unit_id").agg(F.sum("_late").alias("u_late"), F.count(F.lit(1)).alias("u_n"))
-    recent = (train.where(F.col("_m") > t_end - recent_months).groupBy("unit_id")
-              .agg(F.sum("_late").alias("r_late"), F.count(F.lit(1)).alias("r_n")))
     scored = (labels.where(F.col("_m").between(s_lo, s_hi))
-              .join(building, "building_id", "left").join(unit, "unit_id", "left").join(recent, "unit_id", "left"))
-    prior = F.coalesce(F.col("b_rate"), F.lit(0.5))
-    long_rate = (F.coalesce(F.col("u_late"), F.lit(0.0)) + prior_weight * prior) / \
-        (F.coalesce(F.col("u_n"), F.lit(0)) + prior_weight)
-    short_rate = (F.coalesce(F.col("r_late"), F.lit(0.0)) + prior_weight * long_rate) / \
-        (F.coalesce(F.col("r_n"), F.lit(0)) + prior_weight)
-    risk = (1 - recent_weight) * long_rate + recent_weight * short_rate
-    return scored.select("unit_id", "year", "month", F.least(F.greatest(risk, F.lit(0.0)), F.lit(1.0)).alias("risk"))
+              .join(building, "building_id", "left").join(unit, "unit_id", "left"))
+    risk = ((F.coalesce(F.col("u_late"), F.lit(0.0)) + prior_weight * F.coalesce(F.col("b_rate"), F.lit(0.5)))
+            / (F.coalesce(F.col("u_n"), F.lit(0)) + prior_weight))
+    return scored.select("unit_id", "year", "month", risk.alias("risk"))
 
 
 def expense_forecast(ledger: Ledger, horizon: int = 3) -> DataFrame:
@@ -166,16 +148,13 @@ def expense_forecast(ledger: Ledger, horizon: int = 3) -> DataFrame:
     )
 
 
-def partition_payments_by_month(ledger: Ledger, source: str, files_per_month: int = 8) -> DataFrame:
-    """Rewrite payments as a table partitioned by year and month of payment, replacing any earlier run.
+def partition_payments_by_month(ledger: Ledger, source: str) -> DataFrame:
+    """Write payments as a table partitioned by year and month of payment, in a fresh folder.
 
-    Rows are spread over `files_per_month` hash buckets within each month, so a month is written
-    by several tasks and a busy month does not become one huge file.
+    The rebalance hint gathers a month's rows and splits them by size, so a month has as many files
+    as it needs. Earlier runs stay as they are, so a failed run loses nothing.
     """
-    path = f"{dataset_dir(ledger.spark, source)}/payments_by_month"
-    rows = (ledger.payments.withColumn("year", F.year("paid_on")).withColumn("month", F.month("paid_on"))
-            .withColumn("_bucket", F.pmod(F.xxhash64("payment_id"), F.lit(files_per_month))))
-    (rows.repartition("year", "month", "_bucket").drop("_bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("year", "month").parquet(path))
+    path = new_run_dir(ledger.spark, source, "payments_by_month")
+    rows = ledger.payments.withColumn("year", F.year("paid_on")).withColumn("month", F.month("paid_on"))
+    rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(path)
     return ledger.spark.read.parquet(path).select("payment_id", "unit_id", "paid_on", "amount", "year", "month")

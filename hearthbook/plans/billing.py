@@ -18,7 +18,7 @@ from hearthbook.model import (
     EXTRAORDINARY, FEE_AFTER_DUE2, FEE_BETWEEN_DUES, FEE_UNPAID, ORDINARY, Ledger,
 )
 from hearthbook.operators.relational import filter_optional, top_k_per_group
-from hearthbook.session import dataset_dir
+from hearthbook.session import new_run_dir
 
 EXACT = "decimal(28,8)"   # charges: 2 + 4 decimals of total and share, 2 more from the percentage
 
@@ -347,15 +347,8 @@ def top_debtors_per_building(ledger: Ledger, k: int = 3) -> DataFrame:
 
 
 def publish_monthly_statements(ledger: Ledger, year: int, month: int, source: str) -> DataFrame:
-    """Write every building's statement for one month as that month's partition of a table.
+    """Write every building's statement for one month to a fresh folder, and read it back.
 
-    The table is partitioned by year and month and written with dynamic partition overwrite,
-    so a rerun replaces that month only. The result is read back from the written table.
+    Each run has its own folder, so a failed rerun loses nothing and an empty one leaves nothing old.
     """
-    path = f"{dataset_dir(ledger.spark, source)}/monthly_statements"
-    rows = statement_charges(ledger, year, month)
-    (rows.withColumn("year", F.lit(year)).withColumn("month", F.lit(month))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(path))
-    written = ledger.spark.read.parquet(path).where((F.col("year") == year) & (F.col("month") == month))
-    return written.select(*rows.columns)
+    return materialize(statement_charges(ledger, year, month), new_run_dir(ledger.spark, source, f"statements-{year}-{month:02d}"))

@@ -292,7 +292,9 @@ def import_extraordinary_expenses(docs: DataFrame, buildings: DataFrame, stateme
               .select("building_id", "year", "month", F.col("_detail").alias("detail"),
                       F.col("_inst").alias("instalment"), F.col("_total").alias("instalments_total"),
                       F.col("_amount").alias("amount"))
-              .dropDuplicates(["building_id", "year", "month", "detail", "instalment"]))
+              # Documents that differ only in their number of instalments: the smallest counts.
+              .groupBy("building_id", "year", "month", "detail", "instalment")
+              .agg(F.min("instalments_total").alias("instalments_total"), F.min("amount").alias("amount")))
     targets = _statement_for(statements)
     stored = loaded.join(targets, ["building_id", "year", "month"]).select(
         stable_id(F.lit("instalment"), "statement_id", F.coalesce("detail", F.lit("")), "instalment").alias("expense_id"),
@@ -326,7 +328,7 @@ def classify_bank_rows(raw: DataFrame) -> DataFrame:
 def bank_parsed_columns() -> list[Column]:
     """`_id`, `_date` and `_amount` parsed from trimmed bank row text; NULL where invalid."""
     pid = parse_int_id(F.col("payment_id"), MAX_LONG)
-    date_ok = F.col("paid_on").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+    date_ok = F.col("paid_on").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
     paid_on = F.when(date_ok, F.try_to_date(F.col("paid_on"), "dd/MM/yyyy"))
     return [pid.alias("_id"), paid_on.alias("_date"), parse_money(F.col("amount")).alias("_amount")]
 
@@ -408,7 +410,7 @@ def import_units(raw: DataFrame, buildings: DataFrame, units: DataFrame) -> Impo
     src = raw.toDF(*UNIT_FILE_COLUMNS)
     rows = _trim_all(src, UNIT_FILE_COLUMNS)
     rows = rows.join(building_lookup(buildings), match_key("building") == F.col("_bkey"), "left").drop("_bkey")
-    share = F.when(F.col("share_pct").rlike(r"^[0-9]+([.,][0-9]{1,4})?$"),
+    share = F.when(F.col("share_pct").rlike(r"^[0-9]+([.,][0-9]{1,4})?\z"),
                    F.regexp_replace("share_pct", ",", ".").try_cast("decimal(7,4)"))
     rows = rows.select("*", parse_int_id(F.col("unit_no")).cast("int").alias("_unit_no"), share.alias("_share"))
     usable = F.col("building_id").isNotNull() & F.col("_unit_no").isNotNull() & (F.col("_share") > 0) \

@@ -10,6 +10,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,17 +23,27 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep:
     """Delimited UTF-8 text read by position into text columns.
 
     Rows before `first_row` (1-based) are skipped: 2 means one header line. No quoting is
-    applied, so separators inside fields split them, as in a plain bulk load. Files are split
-    and read in parallel; skipping more than one leading row reads each file whole in one task.
+    applied, so separators inside fields split them, as in a plain bulk load. Files are split and
+    read in parallel; the rows to skip must lie in a file's first split. Empty lines are dropped.
     """
     schema = text_schema(list(columns))
     if first_row in (1, 2):
         return (spark.read.schema(schema)
                 .option("header", first_row == 2).option("sep", sep).option("quote", "\u0000")
                 .option("mode", "PERMISSIVE").option("encoding", "UTF-8").csv(path))
-    lines = (spark.read.option("wholetext", True).text(path)
-             .select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
-             .where((F.col("pos") >= first_row - 1) & (F.col("line") != "")))
+
+    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, int] = {}
+        for batch in batches:
+            keep = []
+            for path_, start in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                if start == 0:
+                    seen[path_] = seen.get(path_, 0) + 1
+                keep.append(start > 0 or seen[path_] >= first_row)
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(keep, pa.bool_()))], ["line"])
+
+    lines = (spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .mapInArrow(skip, "line string").where(F.col("line") != ""))
     ddl = ", ".join(f"`{c}` string" for c in columns)
     parsed = lines.select(F.from_csv("line", ddl, {"sep": sep, "quote": "\u0000"}).alias("r"))
     return parsed.select("r.*")
