@@ -168,7 +168,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
                     .where(F.col("overlap") >= F.col("need")).withColumnRenamed("_group", "group"), "opened-groups")
 
     # Texts of the documents that take part are read once more for their n-grams.
-    chosen = stored(opened.groupBy("set_id").agg(F.min("doc_id").alias("_id"), F.count(F.lit(1)).alias("_n")).drop("_n"), "compared")
+    # Their ids are stored sorted and alone, so that they stay small enough to broadcast for longer.
+    chosen = stored(opened.select(F.col("doc_id").alias("_id")).distinct().sortWithinPartitions("_id"), "compared")
     grams = stored(_ngrams_of(docs, chosen, width, text, doc_id), "ngrams")
 
     near = _links_to_leaders(opened, members, grams, percent)
@@ -210,7 +211,7 @@ def _links_to_leaders(opened: DataFrame, members: DataFrame, grams: DataFrame, p
 
 
 def _ngrams_of(docs: DataFrame, chosen: DataFrame, width: int, text: str, doc_id: str) -> DataFrame:
-    """The n-gram hashes of one document of each chosen set: set_id, grams."""
+    """The n-gram hashes of the sets of chosen documents: set_id, grams."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +222,7 @@ def _ngrams_of(docs: DataFrame, chosen: DataFrame, width: int, text: str, doc_id
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), pa.array(hash_ids(flat)))], ["set_id", "grams"])
 
-    rows = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(chosen.select("_id"), "_id"))
+    rows = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(chosen, "_id"))
     return rows.mapInArrow(collect, "set_id long, grams array<long>").dropDuplicates(["set_id"])
 
 
