@@ -17,6 +17,7 @@ from hearthbook.functions.columns import round_money
 from hearthbook.model import (
     EXTRAORDINARY, FEE_AFTER_DUE2, FEE_BETWEEN_DUES, FEE_UNPAID, ORDINARY, Ledger,
 )
+from hearthbook.operators.merge import materialize
 from hearthbook.operators.relational import filter_optional, top_k_per_group
 from hearthbook.session import new_run_dir
 
