@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.model import Ledger
+from hearthbook.operators.merge import materialize
 from hearthbook.plans import analytics, audits, billing, exports, fx, intervals, privacy, reports, reversals
 from hearthbook.plans.load import LoadRun
 from hearthbook.session import new_run_dir
@@ -127,6 +128,14 @@ def top_debtors_per_building(spark: SparkSession, source: str) -> DataFrame:
     return billing.top_debtors_per_building(_ledger(spark, source))
 
 
+def unit_statement_history(spark: SparkSession, source: str) -> DataFrame:
+    return billing.unit_statement_history(_ledger(spark, source))
+
+
+def overdue_charges(spark: SparkSession, source: str) -> DataFrame:
+    return billing.overdue_charges(_ledger(spark, source))
+
+
 def monthly_statements_all(spark: SparkSession, source: str) -> DataFrame:
     ledger = _ledger(spark, source)
     year, month = latest_statement_month(ledger)
@@ -293,6 +302,21 @@ def import_reject_summary(spark: SparkSession, source: str, year: int = DOCUMENT
     return run.reject_summary()
 
 
+def close_month(spark: SparkSession, source: str, year: int = 2026, month: int = 1) -> DataFrame:
+    """Load all incoming files, then write every unit's bill for the month as a table of this run."""
+    run = _load_run(spark, source, f"close-{year}-{month:02d}")
+    run.run_all()
+    return materialize(billing.month_bills(run.ledger, year, month), f"{run.run_dir}/bills")
+
+
+def restated_balances(spark: SparkSession, source: str) -> DataFrame:
+    """Balances of closed months that the incoming bank file changes."""
+    run = _load_run(spark, source, "restated_balances")
+    before = run.ledger
+    run.run_step("import_payments")
+    return billing.restated_balances(before, run.ledger)
+
+
 def payment_reversals(spark: SparkSession, source: str) -> DataFrame:
     entries = spark.read.parquet(f"{source.rstrip('/')}/bank_entries.parquet")
     return reversals.match_reversals(_ledger(spark, source).payments, entries)

@@ -8,6 +8,8 @@ meet the charges, so the unit holding a large share of all payments never skews
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,8 +121,12 @@ def late_fee_rows(ledger: Ledger, building_id=None, year=None, month=None,
     charges = charge_rows(ledger, building_id, year, month)
     paid = unit_month_paid(ledger.payments)
     if semantics == "reference":
-        months = charges.select("unit_id", "year", "month").distinct()
-        per_unit = (paid.join(months, ["unit_id", "year", "month"])
+        # Which months were billed is known per building, a far smaller table than the charges.
+        stmts = filter_optional(ledger.statements, building_id=building_id, year=year, month=month)
+        months = (stmts.join(ledger.expenses.select("statement_id"), "statement_id", "left_semi")
+                  .select("building_id", "year", "month").distinct())
+        per_unit = (paid.join(ledger.units.select("unit_id", "building_id"), "unit_id")
+                    .join(months, ["building_id", "year", "month"])
                     .groupBy("unit_id")
                     .agg(F.sum("paid").alias("paid"), F.min("first_paid_on").alias("first_paid_on"),
                          F.max("last_paid_on").alias("last_paid_on")))
@@ -140,8 +146,8 @@ def late_fee_rows(ledger: Ledger, building_id=None, year=None, month=None,
 
 
 def late_fees(ledger: Ledger, building_id=None, year=None, month=None,
-              semantics: str = "reference") -> DataFrame:
-    """The 2% and 5% late-fee tiers applied to each unit's charge."""
+              semantics: str = "reference", keep: Sequence[str] = ()) -> DataFrame:
+    """The 2% and 5% late-fee tiers applied to each unit's charge; `keep` adds columns of the fee rows."""
     rows = late_fee_rows(ledger, building_id, year, month, semantics)
     return rows.select(
         "unit_id", "statement_id", "year", "month",
@@ -150,7 +156,7 @@ def late_fees(ledger: Ledger, building_id=None, year=None, month=None,
         "first_paid_on", "last_paid_on",
         round_money("pending_exact").alias("pending"),
         round_money("fee_exact").alias("fee"),
-        round_money("total_due_exact").alias("total_due"),
+        round_money("total_due_exact").alias("total_due"), *keep,
     )
 
 
@@ -199,25 +205,116 @@ def unit_ledger(ledger: Ledger) -> DataFrame:
     )
 
 
-def account_status(ledger: Ledger, unit_id: int, year: int, month: int) -> DataFrame:
-    """One unit's position for one month; months after it play no part."""
-    rows = _with_balances(_ledger_rows(ledger, unit_id))
+def _last_position(year: int, month: int) -> Column:
+    """Aggregate of ledger rows: the latest one up to a month."""
     ym = F.col("year") * 100 + F.col("month")
-    target = year * 100 + month
-    last = (rows.where(ym <= F.lit(target))
-            .agg(F.max_by(F.struct("year", "month", "opening_exact", "charge", "fee", "paid", "closing_exact"),
-                          ym).alias("r")))
+    row = F.struct("year", "month", "opening_exact", "charge", "fee", "paid", "closing_exact")
+    return F.max_by(F.when(ym <= year * 100 + month, row), F.when(ym <= year * 100 + month, ym)).alias("r")
+
+
+def _position_columns(year: int, month: int) -> list[Column]:
+    """Balances and movements of a month, from the last ledger row up to it; balances carry over idle months."""
     is_current = F.coalesce((F.col("r.year") == year) & (F.col("r.month") == month), F.lit(False))
     carried = F.coalesce(F.col("r.closing_exact"), F.lit(0))
     zero = F.lit(0)
-    return last.select(
-        F.lit(unit_id).cast("long").alias("unit_id"), F.lit(year).alias("year"), F.lit(month).alias("month"),
+    return [
         round_money(F.when(is_current, F.col("r.opening_exact")).otherwise(carried), 6, 38).alias("opening_balance"),
         round_money(F.when(is_current, F.col("r.charge")).otherwise(zero)).alias("charge"),
         round_money(F.when(is_current, F.col("r.fee")).otherwise(zero)).alias("fee"),
         F.when(is_current, F.col("r.paid")).otherwise(zero).cast("decimal(28,2)").alias("paid"),
         round_money(carried, 6, 38).alias("closing_balance"),
-    )
+    ]
+
+
+def account_status(ledger: Ledger, unit_id: int, year: int, month: int) -> DataFrame:
+    """One unit's position for one month; months after it play no part."""
+    last = _with_balances(_ledger_rows(ledger, unit_id)).agg(_last_position(year, month))
+    return last.select(F.lit(unit_id).cast("long").alias("unit_id"), F.lit(year).alias("year"),
+                       F.lit(month).alias("month"), *_position_columns(year, month))
+
+
+def month_bills(ledger: Ledger, year: int, month: int) -> DataFrame:
+    """Every unit's bill for one month: charges, due dates, late fee, payments and balances.
+
+    Units of buildings without a statement for the month have no bill; vacant units have one.
+    """
+    last = _with_balances(_ledger_rows(ledger)).groupBy("unit_id").agg(_last_position(year, month))
+    due2 = (filter_optional(ledger.statements, year=year, month=month)
+            .groupBy("building_id").agg(F.max("due2").alias("due2")))
+    charges = statement_charges(ledger, year, month).drop("due2").join(due2, "building_id")
+    bills = charges.join(last, "unit_id", "left").select("*", *_position_columns(year, month))
+    return bills.select("building_id", "unit_id", "unit_no", "person_id", "ordinary_charge", "extraordinary_charge",
+                           "due1", "due2", "opening_balance", "fee", "paid", "closing_balance")
+
+
+def unit_statement_history(ledger: Ledger) -> DataFrame:
+    """Every unit's ledger month by month, with its payments' count and dates and the statement's due dates.
+
+    A month with several statements shows the earliest first and the latest second due date.
+    """
+    months = ["unit_id", "year", "month"]
+    paid = unit_month_paid(ledger.payments).select(*months, "n_payments", "first_paid_on", "last_paid_on")
+    dues = (ledger.statements.join(ledger.expenses.select("statement_id"), "statement_id", "left_semi")
+            .groupBy("building_id", "year", "month").agg(F.min("due1").alias("due1"), F.max("due2").alias("due2")))
+    rows = (unit_ledger(ledger).join(paid, months, "left")
+            .join(ledger.units.select("unit_id", "building_id", "unit_no"), "unit_id", "left")
+            .join(dues, ["building_id", "year", "month"], "left"))
+    return rows.select(*months, "building_id", "unit_no", "due1", "due2", "opening_balance", "charge", "fee", "paid",
+                       F.coalesce("n_payments", F.lit(0)).cast("long").alias("n_payments"),
+                       "first_paid_on", "last_paid_on", "closing_balance")
+
+
+def overdue_charges(ledger: Ledger, as_of: date = date(2025, 12, 31)) -> DataFrame:
+    """The charges due by a date that a unit still owes, its payments settling the oldest ones first.
+
+    Payments up to that date and negative charges are a unit's credit; late fees play no part.
+    """
+    charges = (charge_rows(ledger).where(F.col("due1") <= F.lit(as_of))
+               .select("unit_id", "statement_id", "year", "month", "due1", round_money("charge_exact").alias("charge"))
+               .where(F.col("charge") != 0))
+    paid = (ledger.payments.where(F.col("unit_id").isNotNull() & (F.col("paid_on") <= F.lit(as_of)))
+            .groupBy("unit_id").agg(F.sum("amount").alias("paid")))
+    # A unit has one charge per statement, so a window's partition grows with months, not with payments.
+    unit = Window.partitionBy("unit_id")
+    oldest_first = unit.orderBy("year", "month", "statement_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positive, wide = F.greatest("charge", F.lit(0)), "decimal(38,6)"
+    rows = (charges.withColumn("_upto", F.sum(positive).over(oldest_first).cast(wide))
+            .withColumn("_refunded", F.sum(positive - F.col("charge")).over(unit).cast("decimal(34,6)"))
+            .where(F.col("charge") > 0).join(paid, "unit_id", "left"))
+    credit = (F.coalesce("paid", F.lit(0)).cast("decimal(34,6)") + F.col("_refunded")).cast(wide)
+    left = F.greatest((credit - (F.col("_upto") - F.col("charge"))).cast(wide), F.lit(0).cast(wide))
+    settled = F.least(F.col("charge").cast(wide), left)
+    return rows.withColumn("settled", settled).where(F.col("settled") < F.col("charge")).select(
+        "unit_id", "statement_id", "year", "month", "due1", "charge", "settled",
+        (F.col("charge") - F.col("settled")).cast(wide).alias("open_amount"),
+        F.datediff(F.lit(as_of), F.col("due1")).alias("days_overdue"))
+
+
+def restated_balances(before: Ledger, after: Ledger, closed_through: tuple[int, int] = (2025, 12)) -> DataFrame:
+    """Unit-months up to a closed month whose payments, fee or closing balance differ between two ledgers.
+
+    Where a ledger lacks the month, nothing was paid or charged there and the last balance stands.
+    """
+    year, month = closed_through
+    keys = ["unit_id", "year", "month"]
+
+    def closed(ledger: Ledger, name: str) -> DataFrame:
+        rows = unit_ledger(ledger).where(F.col("year") * 100 + F.col("month") <= year * 100 + month)
+        return rows.select(*keys, *[F.col(c).alias(f"{a}_{name}") for c, a in
+                                    (("paid", "paid"), ("fee", "fee"), ("closing_balance", "closing"))])
+
+    rows = closed(before, "before").join(closed(after, "after"), keys, "full")
+    upto = Window.partitionBy("unit_id").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kinds = {"paid": "decimal(28,2)", "fee": "decimal(24,6)", "closing": "decimal(38,6)"}
+    for name in ("before", "after"):
+        rows = rows.withColumn(f"closing_{name}", F.last(f"closing_{name}", ignorenulls=True).over(upto))
+    columns = [F.coalesce(f"{c}_{name}", F.lit(0)).cast(kind).alias(f"{c}_{name}")
+               for c, kind in kinds.items() for name in ("before", "after")]
+    changed = F.lit(False)
+    for c in kinds:
+        changed = changed | (F.col(f"{c}_before") != F.col(f"{c}_after"))
+    return rows.select(*keys, *columns).where(changed).withColumn(
+        "change", (F.col("closing_after") - F.col("closing_before")).cast("decimal(38,6)"))
 
 
 def overpaid_units(ledger: Ledger) -> DataFrame:
@@ -287,8 +384,7 @@ def building_month_balance(ledger: Ledger) -> DataFrame:
 
 def late_fee_totals_by_building(ledger: Ledger) -> DataFrame:
     """Late fees and pending amounts per building and month, each month standing alone."""
-    rows = late_fees(ledger, semantics="corrected").join(
-        ledger.statements.select("statement_id", "building_id"), "statement_id")
+    rows = late_fees(ledger, semantics="corrected", keep=["building_id"])
     zero = F.lit(0).cast("decimal(38,6)")
     return rows.groupBy("building_id", "year", "month").agg(
         F.count(F.lit(1)).alias("n_units"),
@@ -300,8 +396,8 @@ def late_fee_totals_by_building(ledger: Ledger) -> DataFrame:
 
 def debt_by_person(ledger: Ledger) -> DataFrame:
     """What each person owes across all their units and months, each month standing alone."""
-    rows = late_fees(ledger, semantics="corrected").where(F.col("pending") > 0).join(
-        ledger.units.select("unit_id", "person_id"), "unit_id").where(F.col("person_id").isNotNull())
+    rows = late_fees(ledger, semantics="corrected", keep=["person_id"]).where(
+        (F.col("pending") > 0) & F.col("person_id").isNotNull())
     return rows.groupBy("person_id").agg(
         F.countDistinct("unit_id").alias("n_units"),
         F.count(F.lit(1)).alias("n_months"),
@@ -317,10 +413,9 @@ DEBTOR_COLUMNS = ["unit_id", "person_id", "first_name", "last_name", "email", "p
 
 def debtor_rows(ledger: Ledger, building_id=None, year=None, month=None, semantics="reference") -> DataFrame:
     """Fee rows of units whose person is in people, with contact details."""
-    fees = late_fees(ledger, building_id, year, month, semantics)
-    units = ledger.units.select("unit_id", "person_id")
+    fees = late_fees(ledger, building_id, year, month, semantics, keep=["person_id"])
     people = ledger.people.select("person_id", "first_name", "last_name", "email", "phone")
-    return fees.join(units, "unit_id").join(people, "person_id")
+    return fees.join(people, "person_id")
 
 
 def debtor_order() -> list[Column]:

@@ -33,6 +33,13 @@ UNIT_MONTH_SCHEMA = T.StructType([
 ])
 
 
+BUILDING_MONTH_SCHEMA = T.StructType([
+    T.StructField("building_id", T.LongType()), T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()), T.StructField("collected", T.DecimalType(28, 2)),
+    T.StructField("n_payments", T.LongType()),
+])
+
+
 def daily_collections_totals(payments: DataFrame, units: DataFrame) -> DataFrame:
     """Payments per building (the unit's) and day; payments without a known unit are left out."""
     known = payments.where(F.col("unit_id").isNotNull()).join(units.select("unit_id", "building_id"), "unit_id")
@@ -49,6 +56,13 @@ def unit_month_totals(payments: DataFrame) -> DataFrame:
                  F.min("paid_on").alias("first_paid_on"), F.max("paid_on").alias("last_paid_on")))
 
 
+def building_month_totals(payments: DataFrame, units: DataFrame) -> DataFrame:
+    """Payments per building (the unit's) and month; payments without a known unit are left out."""
+    known = payments.where(F.col("unit_id").isNotNull()).join(units.select("unit_id", "building_id"), "unit_id")
+    return (known.groupBy("building_id", F.year("paid_on").alias("year"), F.month("paid_on").alias("month"))
+            .agg(F.sum("amount").cast("decimal(28,2)").alias("collected"), F.count(F.lit(1)).alias("n_payments")))
+
+
 def _run(totals: DataFrame, state_dir: str) -> None:
     writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(join_path(state_dir, "updates")))
     run_until_caught_up(writer, join_path(state_dir, "checkpoint"))
@@ -79,6 +93,32 @@ def unit_month_paid(spark: SparkSession, state_dir: str) -> DataFrame:
     return latest_per_key(updates, ["unit_id", "year", "month"]).drop(BATCH_COL)
 
 
+def stream_building_month_balance(spark: SparkSession, landing: str, units: DataFrame, state_dir: str,
+                                  files_per_batch: int = 1) -> None:
+    """Consume the payment files landed so far into the building-month collections of `state_dir`."""
+    payments = file_stream(spark, landing, SCHEMAS["payments"], files_per_batch)
+    _run(building_month_totals(payments, units), state_dir)
+
+
+def building_month_balance(spark: SparkSession, state_dir: str, statements: DataFrame, expenses: DataFrame) -> DataFrame:
+    """What each building billed and has collected so far per month, and the difference."""
+    keys = ["building_id", "year", "month"]
+    billed = (statements.join(expenses.groupBy("statement_id").agg(F.sum("amount").alias("amount")), "statement_id")
+              .groupBy(*keys).agg(F.sum("amount").cast("decimal(28,2)").alias("billed")))
+    updates = read_batches(spark, join_path(state_dir, "updates"), BUILDING_MONTH_SCHEMA)
+    rows = billed.join(latest_per_key(updates, keys).drop(BATCH_COL), keys, "full")
+    collected = F.coalesce("collected", F.lit(0)).cast("decimal(28,2)")
+    return rows.select(*keys, "billed", collected.alias("collected"),
+                       F.coalesce("n_payments", F.lit(0)).cast("long").alias("n_payments"),
+                       (F.coalesce("billed", F.lit(0)).cast("decimal(28,2)") - collected).cast("decimal(29,2)").alias("balance"))
+
+
+def compact_building_month_balance(spark: SparkSession, state_dir: str) -> None:
+    """Snapshot each building-month's latest totals so later reads skip the older batches."""
+    compact(spark, join_path(state_dir, "updates"), BUILDING_MONTH_SCHEMA,
+            lambda rows: latest_per_key(rows, ["building_id", "year", "month"]))
+
+
 def compact_daily_collections(spark: SparkSession, state_dir: str) -> None:
     """Snapshot each building-day's latest totals so later reads skip the older batches."""
     compact(spark, join_path(state_dir, "updates"), DAILY_SCHEMA,

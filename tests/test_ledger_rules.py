@@ -12,9 +12,10 @@ from hearthbook import jobs
 from hearthbook.functions.columns import parse_int_id, parse_money
 from hearthbook.model import Ledger
 from hearthbook.operators.components import connected_components
-from hearthbook.plans import analytics, load
+from hearthbook.plans import analytics, billing, load
 from hearthbook.session import new_run_dir
 from hearthbook.sources.files import read_delimited
+from hearthbook.streaming import collections
 
 TABLES = {
     "buildings": ("building_id long, name string", [(1, "Torre A")]),
@@ -58,6 +59,100 @@ def test_late_fees_with_each_month_on_its_own(spark, small_ledger):
     assert rows == {(10, 1): (600, 400, 200, 14), (10, 2): (300, None, 300, 15), (11, 1): (400, None, 400, 20), (11, 2): (200, 200, 0, 0)}
 
 
+def test_unit_ledger_runs_balances_over_all_months(spark, small_ledger):
+    rows = {(r.unit_id, r.month): (r.opening_balance, r.charge, r.fee, r.paid, r.closing_balance) for r in jobs.unit_ledger(spark, small_ledger).collect()}
+    assert rows == {
+        (10, 1): (0, 600, 14, 400, 214), (10, 2): (214, 300, 15, 0, 529), (10, 3): (529, 0, 0, 70, 459),
+        (11, 1): (0, 400, 20, 0, 420), (11, 2): (420, 200, 0, 200, 420),
+    }
+
+
+@pytest.mark.parametrize("month, expected", [(2, (214, 300, 15, 0, 529)), (3, (529, 0, 0, 70, 459)), (7, (459, 0, 0, 0, 459))])
+def test_account_status_carries_balances_over_idle_months(spark, small_ledger, month, expected):
+    rows = billing.account_status(Ledger.load(spark, small_ledger), 10, 2025, month).collect()
+    assert [tuple(r) for r in rows] == [(10, 2025, month, *expected)]
+
+
+def test_statement_history_shows_payments_and_due_dates(spark, small_ledger):
+    rows = {(r.unit_id, r.month): (r.building_id, r.unit_no, r.due1, r.due2, r.n_payments, r.first_paid_on, r.last_paid_on, r.closing_balance)
+            for r in jobs.unit_statement_history(spark, small_ledger).collect()}
+    january, february = (date(2025, 1, 10), date(2025, 1, 20)), (date(2025, 2, 10), date(2025, 2, 20))
+    assert rows == {
+        (10, 1): (1, 1, *january, 2, date(2025, 1, 15), date(2025, 1, 25), 214), (10, 2): (1, 1, *february, 0, None, None, 529),
+        (10, 3): (1, 1, None, None, 1, date(2025, 3, 1), date(2025, 3, 1), 459),
+        (11, 1): (1, 2, *january, 0, None, None, 420), (11, 2): (1, 2, *february, 1, date(2025, 2, 3), date(2025, 2, 3), 420),
+    }
+
+
+def test_payments_settle_the_oldest_charges_first(spark, small_ledger):
+    def owed(**when):
+        rows = billing.overdue_charges(Ledger.load(spark, small_ledger), **when).collect()
+        return {(r.unit_id, r.statement_id): (r.charge, r.settled, r.open_amount, r.days_overdue) for r in rows}
+    assert owed() == {(10, 100): (600, 470, 130, 355), (10, 101): (300, 0, 300, 324), (11, 100): (400, 200, 200, 355), (11, 101): (200, 0, 200, 324)}
+    assert owed(as_of=date(2025, 1, 31)) == {(10, 100): (600, 400, 200, 21), (11, 100): (400, 0, 400, 21)}
+
+
+def test_a_refunded_charge_settles_others(spark, small_ledger):
+    ledger = Ledger.load(spark, small_ledger)
+    refund = spark.createDataFrame([(4, 101, 0, "water", D("-1500"))], ledger.expenses.schema)   # February: 500 - 1500
+    rows = billing.overdue_charges(ledger.with_tables(expenses=ledger.expenses.unionAll(refund))).collect()
+    assert [(r.unit_id, r.statement_id, r.settled, r.open_amount) for r in rows] == []            # 470 + 600 and 200 + 400
+    small = spark.createDataFrame([(4, 101, 0, "water", D("-600"))], ledger.expenses.schema)      # February: -100
+    rows = billing.overdue_charges(ledger.with_tables(expenses=ledger.expenses.unionAll(small))).collect()
+    assert {(r.unit_id, r.statement_id, r.settled, r.open_amount) for r in rows} == {(10, 100, 530, 70), (11, 100, 240, 160)}
+
+
+def test_late_payments_restate_their_month_and_later_ones(spark, small_ledger):
+    ledger = Ledger.load(spark, small_ledger)
+    late = spark.createDataFrame([(6, 11, date(2025, 1, 5), D("400")), (7, 11, date(2025, 4, 2), D("10")), (8, 10, date(2026, 1, 2), D("9"))],
+                                 ledger.payments.schema)
+    rows = billing.restated_balances(ledger, ledger.with_tables(payments=ledger.payments.unionAll(late))).collect()
+    assert {tuple(r) for r in rows} == {
+        (11, 2025, 1, 0, 400, 20, 0, 420, 0, -420), (11, 2025, 2, 200, 200, 0, 0, 420, 0, -420), (11, 2025, 4, 0, 10, 0, 0, 420, -10, -430)}
+
+
+def test_bills_of_a_month(spark, small_ledger):
+    ledger = Ledger.load(spark, small_ledger)
+    due = (date(2025, 2, 10), date(2025, 2, 20))
+    assert {tuple(r) for r in billing.month_bills(ledger, 2025, 2).collect()} == {
+        (1, 10, 1, 7, 300, 0, *due, 214, 15, 0, 529), (1, 11, 2, None, 200, 0, *due, 420, 0, 200, 420)}
+    assert billing.month_bills(ledger, 2025, 3).collect() == []
+
+
+def test_monthly_statement_splits_charges_by_type(spark, small_ledger):
+    rows = billing.monthly_statement(Ledger.load(spark, small_ledger), 1, 2025, 1).collect()
+    assert {(r.unit_id, r.last_name, r.ordinary_charge, r.extraordinary_charge, r.total_charge) for r in rows} == {
+        (10, "Paz", 360, 240, 600), (11, None, 240, 160, 400)}
+
+
+def test_debts_by_person_and_building(spark, small_ledger):
+    assert [tuple(r) for r in jobs.debt_by_person(spark, small_ledger).collect()] == [(7, 1, 2, 500, 29, 529)]
+    assert {tuple(r) for r in jobs.late_fee_totals_by_building(spark, small_ledger).collect()} == {
+        (1, 2025, 1, 2, 2, 34, 600), (1, 2025, 2, 2, 1, 15, 300)}
+    top = jobs.report_top_debtors_corrected(spark, small_ledger).collect()
+    assert [(r.unit_id, r.last_name, r.month, r.fee) for r in top] == [(10, "Paz", 2, 15), (10, "Paz", 1, 14)]
+
+
+def test_overpaid_units_end_in_credit(spark, small_ledger):
+    ledger = Ledger.load(spark, small_ledger)
+    assert billing.overpaid_units(ledger).collect() == []
+    more = spark.createDataFrame([(6, 11, date(2025, 5, 5), D("500"))], ledger.payments.schema)
+    rows = billing.overpaid_units(ledger.with_tables(payments=ledger.payments.unionAll(more))).collect()
+    assert [tuple(r) for r in rows] == [(11, 1, 2025, 5, 80, 620, 700)]
+
+
+def test_building_balances_stay_current_as_payments_arrive(spark, small_ledger, tmp_path):
+    ledger = Ledger.load(spark, small_ledger)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for late in (False, True):   # January's payments arrive last, after a restart
+        ledger.payments.where((F.month("paid_on") == 1) == late).write.mode("append").parquet(landing)
+        collections.stream_building_month_balance(spark, landing, ledger.units, state)
+    expected = {(1, 2025, 1, 1000, 400, 2, 600), (1, 2025, 2, 500, 200, 1, 300), (1, 2025, 3, None, 70, 1, -70)}
+    assert {tuple(r) for r in collections.building_month_balance(spark, state, ledger.statements, ledger.expenses).collect()} == expected
+    collections.compact_building_month_balance(spark, state)
+    assert {tuple(r) for r in collections.building_month_balance(spark, state, ledger.statements, ledger.expenses).collect()} == expected
+
+
 def test_weekly_cash_flow_counts_a_payment_once_per_line(spark, small_ledger):
     rows = [(r.week, r.week_start, r.ordinary, r.extraordinary, r.total, r.running_total)
             for r in jobs.report_weekly_cash_flow(spark, small_ledger).orderBy("year", "week").collect()]
