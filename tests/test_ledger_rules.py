@@ -17,30 +17,6 @@ from hearthbook.session import new_run_dir
 from hearthbook.sources.files import read_delimited
 from hearthbook.streaming import collections
 
-TABLES = {
-    "buildings": ("building_id long, name string", [(1, "Torre A")]),
-    "people": ("person_id long, first_name string, last_name string, email string, phone string, account string, person_type int",
-               [(7, "Ana", "Paz", "a@b.c", "1", "11", 1)]),
-    "units": ("unit_id long, building_id long, unit_no int, floor string, door string, share_pct decimal(7,4), person_id long",
-              [(10, 1, 1, "1", "A", D("60"), 7), (11, 1, 2, "1", "B", D("40"), None)]),
-    "statements": ("statement_id long, building_id long, year int, month int, due1 date, due2 date",
-                   [(100, 1, 2025, 1, date(2025, 1, 10), date(2025, 1, 20)), (101, 1, 2025, 2, date(2025, 2, 10), date(2025, 2, 20))]),
-    "expenses": ("expense_id long, statement_id long, expense_type int, category string, amount decimal(18,2)",
-                 [(1, 100, 0, "water", D("600")), (2, 100, 1, "bomba", D("400")), (3, 101, 0, "water", D("500"))]),
-    # Unit 10 pays part of January between the due dates and the rest of it late; unit 11 pays February on time.
-    "payments": ("payment_id long, unit_id long, paid_on date, amount decimal(18,2)",
-                 [(1, 10, date(2025, 1, 15), D("100")), (2, 10, date(2025, 1, 25), D("300")), (3, 11, date(2025, 2, 3), D("200")),
-                  (4, None, date(2025, 1, 2), D("50")), (5, 10, date(2025, 3, 1), D("70"))]),
-}
-
-
-@pytest.fixture(scope="module")
-def small_ledger(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("ledger"))
-    for name, (schema, rows) in TABLES.items():
-        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
-    return folder
-
 
 def test_late_fees_with_payments_of_all_months(spark, small_ledger):
     rows = {(r.unit_id, r.month): (r.charge, r.paid, r.pending, r.fee, r.total_due) for r in jobs.late_fees(spark, small_ledger).collect()}
