@@ -49,15 +49,23 @@ def _distinct(doc: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pair >> FEATURE_BITS, pair & ((1 << FEATURE_BITS) - 1)
 
 
+def lowest_share(part: np.ndarray, whole: np.ndarray, deviations: float) -> np.ndarray:
+    """The lower end of Wilson's interval for a share of which `part` of `whole` were seen."""
+    whole = np.maximum(whole, 1e-9)
+    share, z = part / whole, deviations ** 2 / whole
+    return (share + z / 2 - np.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
+
+
 def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 400,
-             rate: float = 0.1, penalty: float = 3e-4, slack: float = 0.05, min_purity: float = 0.7,
-             min_share: float = 0.02) -> ToxicityModel:
+             rate: float = 0.1, penalty: float = 3e-4, slack: float = 0.05, min_purity: float = 0.5,
+             deviations: float = 1.64) -> ToxicityModel:
     """A logistic classifier over sets of features, trained on the non-negative risk.
 
-    `prior` is the toxic share of unlabelled text. A feature gets a weight if at least min_purity of
-    its unlabelled texts must be toxic by that share, and if it occurs in two toxic texts and in
-    min_share of them: rarer ones would only be learned by heart. Weights are 0 or more and
-    pay `penalty`. Training stops lowering the risk on clean text once it is under -slack.
+    `prior` is the toxic share of unlabelled text. A feature gets a weight if it occurs in
+    two toxic texts and if more than min_purity of its unlabelled texts are toxic by that share, even at the
+    lower end of what so few texts can tell (`deviations` standard deviations; 1.64 stand for 95 %). So
+    the more labels there are, the smaller a language or group of words can be and still count. Weights
+    are 0 or more and pay `penalty`, or what one toxic text weighs if that is less. Training stops lowering the risk on clean text once it is under -slack.
     Without toxic texts the model scores every text near 0.
     """
     prior = min(max(prior, 1e-3), 0.999)
@@ -67,8 +75,9 @@ def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
     size = 1 << FEATURE_BITS
     in_positive = np.bincount(np.concatenate(positive), minlength=size)
     in_unlabelled = np.bincount(np.concatenate(unlabelled), minlength=size)
-    pure = prior * in_positive / len(positive) >= min_purity * in_unlabelled / len(unlabelled)
-    features = np.flatnonzero((in_positive >= max(2, min_share * len(positive))) & pure)
+    toxic = prior * len(unlabelled) / len(positive) * in_positive
+    features = np.flatnonzero((in_positive >= 2) & (lowest_share(toxic, np.maximum(in_unlabelled, toxic), deviations) >= min_purity))
+    penalty = min(penalty, prior / len(positive))
     slot = np.full(size, -1)
     slot[features] = np.arange(len(features))
 
