@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -104,6 +105,7 @@ def weak_label(path: tuple[str, ...]) -> float:
     return float("nan")
 
 
+@lru_cache(maxsize=100_000)
 def _slot(name: str) -> int:
     value = 2166136261
     for byte in name.encode():
@@ -111,17 +113,12 @@ def _slot(name: str) -> int:
     return (value ^ value >> 15) % PATH_SLOTS
 
 
-_slots: dict[str, int] = {}
-
-
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """One row of INPUTS numbers for each block."""
     out = np.zeros((len(blocks), INPUTS), np.float32)
     for row, block in enumerate(blocks):
         for name in block.path:
-            if name not in _slots and len(_slots) < 100_000:
-                _slots[name] = _slot(name)
-            out[row, _slots.get(name, 0)] = 1
+            out[row, _slot(name)] = 1
     words = find_words(*text_bytes(pa.array([b.text for b in blocks], pa.string())))
     owner = np.repeat(np.arange(len(blocks)), np.diff(words.bounds))
     slot = (words.hashes % np.uint64(WORD_SLOTS)).astype(np.int64)
