@@ -37,7 +37,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 48, 16, 16
 INPUTS = PATH_SLOTS + WORD_SLOTS + 4
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<skip>" + "|".join(SKIPPED) + r")\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
+#: An svg may close itself, as icons often do; then the text after it isn't skipped.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(?P<skip>" + "|".join(SKIPPED) + r")\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
                      r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
                      re.DOTALL | re.IGNORECASE)
 _named = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
