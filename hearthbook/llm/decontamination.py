@@ -164,7 +164,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     Every task builds suffix arrays over its own documents, a few megabytes at a time, and looks up
     all test passages by binary search; no document is shuffled. The benchmark is broadcast in
     blocks of about BLOCK_WORDS words; a larger one takes one pass over the documents for each block,
-    and rows are then combined by id and text. Null and empty texts have no words and no hits;
+    and its rows are then combined by id and text. There is one row for each row of `docs`. Null and empty texts have no words and no hits;
     items without words never occur; passages of items without an id are hits, but not in `items`.
     """
     spark = docs.sparkSession
@@ -200,9 +200,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
         for part in parts[1:]:
             result = result.unionAll(part)
         result = result.groupBy("doc_id", "text_hash").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+            F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            F.max("longest_match").alias("longest_match"))
+            F.max("longest_match").alias("longest_match"), (F.count(F.lit(1)) / blocks).cast("int").alias("_copies"))
+        # Rows that repeat id and text were combined too: each comes back as often as it was there.
+        result = result.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies", "_copy")
     # Spans of several blocks may overlap: count each word once.
     covered = F.aggregate(
         F.array_sort("hits"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
