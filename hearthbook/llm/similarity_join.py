@@ -86,7 +86,7 @@ def block_tokens(grams: np.ndarray, mixed: np.ndarray, percent: int) -> tuple[li
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int, text: str, doc_id: str) -> DataFrame:
-    """For each document: its set's size and hash, a 512-bit parity sketch, and its matrix tokens."""
+    """For each document: a hash of its text, its set's size and hash, a 512-bit parity sketch, and its matrix tokens."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,14 +106,14 @@ def describe_sets(docs: DataFrame, width: int, percent: int, text: str, doc_id:
             ids = hash_ids(np.array(ids, np.uint64))
             whole = np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_LONGS
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(np.array(needs, np.int32)),
+                batch.column(0), batch.column(2), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(np.array(needs, np.int32)),
                 pa.ListArray.from_arrays(pa.array(whole), pa.array(flat(sketches, np.uint8).view(np.int64))),
                 pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32)), pa.array(hash_ids(flat(tokens, np.uint64)))),
-            ], ["doc_id", "n_shingles", "set_id", "need", "sketch", "tokens"])
+            ], ["doc_id", "text_hash", "n_shingles", "set_id", "need", "sketch", "tokens"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, need int, "
+    return rows.mapInArrow(describe, f"doc_id {kind}, text_hash long, n_shingles long, set_id long, need int, "
                                      "sketch array<long>, tokens array<long>")
 
 
@@ -158,7 +158,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     # The groups, and the matrix of the tokens that each group's members have.
     members = held.groupBy("set_id").agg(F.min("leader").alias("group"))
     facts = (sets.join(members, "set_id").groupBy("set_id", "group")
-             .agg(F.min(F.struct("doc_id", "n_shingles", "need", "sketch")).alias("_first"))
+             .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "need", "sketch")).alias("_first"))
              .select("set_id", "group", "_first.*"))
     members = stored(facts, "groups")
     matrix = held.select("set_id", "token").join(members.select("set_id", "group"), "set_id").select("token", "group").distinct()
@@ -168,8 +168,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
                     .where(F.col("overlap") >= F.col("need")).withColumnRenamed("_group", "group"), "opened-groups")
 
     # Texts of the documents that take part are read once more for their n-grams.
-    # Their ids are stored sorted and alone, so that they stay small enough to broadcast for longer.
-    chosen = stored(opened.select(F.col("doc_id").alias("_id")).distinct().sortWithinPartitions("_id"), "compared")
+    # A document without an id is found by its text's hash. Ids and hashes are stored sorted and alone, so
+    # that they stay small enough to broadcast for longer.
+    chosen = stored(opened.select(F.col("doc_id").alias("_chosen_id"), F.col("text_hash").alias("_chosen_hash")).distinct()
+                    .sortWithinPartitions("_chosen_id"), "compared")
     grams = stored(_ngrams_of(docs, chosen, width, text, doc_id), "ngrams")
 
     near = _links_to_leaders(opened, members, grams, percent)
@@ -222,7 +224,8 @@ def _ngrams_of(docs: DataFrame, chosen: DataFrame, width: int, text: str, doc_id
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), pa.array(hash_ids(flat)))], ["set_id", "grams"])
 
-    rows = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(chosen, "_id"))
+    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(
+        chosen, F.col("_id").eqNullSafe(F.col("_chosen_id")) & (F.xxhash64("text") == F.col("_chosen_hash"))).select("_id", "text")
     return rows.mapInArrow(collect, "set_id long, grams array<long>").dropDuplicates(["set_id"])
 
 
