@@ -6,10 +6,13 @@ production parameters over whole tables and reduce long outputs to counts and di
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import decontamination, exact_dedup, extraction, language, mixing, passages, repeats, similarity_join, toxicity, url_rules
+from hearthbook.llm import (decontamination, exact_dedup, extraction, language, merkle, mixing, passages, repeats, resampling,
+                            secret_scan, similarity_join, toxicity, url_rules)
 from hearthbook.llm.tables import read_table
 
 #: Sources in the order of their names get these weights in turn, and together this share of all words.
@@ -87,3 +90,35 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 30 words or more that a document shares with an earlier one, small changes allowed."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has passwords and keys, and which other tokens look like a live one of a single owner."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    listed = lambda spans: F.array_join(F.transform(spans, place), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.OPAQUE)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.filter("secrets", lambda s: (s["kind"] != secret_scan.OPAQUE) | s["live"])).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the manifest, checked against a copy in which a fifth of the texts lost their capitals."""
+    docs = read_table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copy = F.when(changed, merkle.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), lower))
+    proofs = merkle.prove_rows(docs, extra={"copy": copy}).withColumn("folded_root", merkle.fold(F.coalesce("copy", "leaf"), F.col("siblings")))
+    proof = F.array_join(F.transform("siblings", lambda level: F.concat(level["left"], level["right"])), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark's texts."""
+    drawn = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

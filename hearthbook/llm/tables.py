@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthbook.session import shared_dir
@@ -26,6 +26,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
+    """Add each row's place in the order of the given columns, counted from 0 over the whole table.
+
+    Rows are range partitioned and sorted, so every task numbers a stretch of its own; how many rows
+    the stretches before it have comes from one count per partition. `df` is read twice, so it should
+    be a stored table or cheap to make.
+    """
+    row_bits = 33  # monotonically_increasing_id holds the row's place within its partition in these bits
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    staged = stored(sorted_rows.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    stretch = F.shiftright("_at", row_bits)
+    earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (staged.groupBy(stretch.alias("_stretch")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_stretch", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")))
+    # One row per partition, however large the table is.
+    placed = staged.join(F.broadcast(starts), stretch == F.col("_stretch"))
+    place = F.col("_start") + F.col("_at").bitwiseAND(F.lit(2 ** row_bits - 1))
+    return placed.withColumn(name, place).drop("_at", "_stretch", "_start")
+
+
 def without(docs: DataFrame, gone: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """The documents whose id isn't among the doc_id of `gone`.
 
