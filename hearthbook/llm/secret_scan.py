@@ -110,11 +110,12 @@ def find_secrets(docs: DataFrame, repository: Column | None = None, owner: Colum
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     scanned = stored(scan_text(rows, "text").withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     spans = scanned.select("row", "doc_id", "repository", "owner", F.explode_outer("candidates").alias("span"))
-    # A struct counts even if what it holds is null.
+    # A struct counts even if what it holds is null. As a stored table its size is known, so while it is
+    # small the spans aren't shuffled to meet it, however many of them hold the same value.
     known = (spans.where(F.col("span").isNotNull()).groupBy(F.col("span.value_sha256").alias("value_sha256"))
              .agg(F.count_distinct(F.struct("repository")).alias("n_repositories"),
                   F.count_distinct(F.struct("owner")).alias("n_owners")))
-    judged = spans.join(known, F.col("span.value_sha256") == F.col("value_sha256"), "left")
+    judged = spans.join(stored(known, "secret-owners"), F.col("span.value_sha256") == F.col("value_sha256"), "left")
     secret = F.when(F.col("span").isNotNull(), F.struct(
         "span.start", "span.place", "span.kind", "span.end", "span.value_sha256", "n_repositories", "n_owners",
         (F.col("span.random") & (F.col("n_owners") <= max_owners)).alias("live")))
