@@ -99,6 +99,9 @@ UNIT_LINK_COLUMNS = ["account", "building_name", "unit_no", "floor", "door"]
 BANK_FILE_COLUMNS = ["payment_id", "paid_on", "account", "amount"]
 UNIT_FILE_COLUMNS = ["building", "unit_no", "floor", "door", "share_pct"]
 
+# Payments are stored by year and month of payment.
+PAYMENT_MONTH = {"year": "year(paid_on)", "month": "month(paid_on)"}
+
 STORED_TABLES = ["buildings", "people", "units", "statements", "expenses", "payments", "fx_rates"]
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.model import ORDINARY, Ledger
+from hearthbook.model import ORDINARY, PAYMENT_MONTH, Ledger
 from hearthbook.operators.components import connected_components
+from hearthbook.operators.published import published_table
 from hearthbook.plans.billing import charge_rows, unit_month_paid
 from hearthbook.plans.reports import payment_days
-from hearthbook.session import new_run_dir
 
 
 def approx_distinct_paying_units(ledger: Ledger, lg_k: int = 14) -> DataFrame:
@@ -149,12 +149,6 @@ def expense_forecast(ledger: Ledger, horizon: int = 3) -> DataFrame:
 
 
 def partition_payments_by_month(ledger: Ledger, source: str) -> DataFrame:
-    """Write payments as a table partitioned by year and month of payment, in a fresh folder.
-
-    The rebalance hint gathers a month's rows and splits them by size, so a month has as many files
-    as it needs. Earlier runs stay as they are, so a failed run loses nothing.
-    """
-    path = new_run_dir(ledger.spark, source, "payments_by_month")
-    rows = ledger.payments.withColumn("year", F.year("paid_on")).withColumn("month", F.month("paid_on"))
-    rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(path)
-    return ledger.spark.read.parquet(path).select("payment_id", "unit_id", "paid_on", "amount", "year", "month")
+    """Publish payments as a table partitioned by year and month of payment, in place of an earlier run's."""
+    table = published_table(ledger.spark, source, "payments_by_month", PAYMENT_MONTH)
+    return table.replace(ledger.payments)

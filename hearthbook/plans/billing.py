@@ -19,9 +19,8 @@ from hearthbook.functions.columns import round_money
 from hearthbook.model import (
     EXTRAORDINARY, FEE_AFTER_DUE2, FEE_BETWEEN_DUES, FEE_UNPAID, ORDINARY, Ledger,
 )
-from hearthbook.operators.merge import materialize
+from hearthbook.operators.published import published_table
 from hearthbook.operators.relational import filter_optional, top_k_per_group
-from hearthbook.session import new_run_dir
 
 EXACT = "decimal(28,8)"   # charges: 2 + 4 decimals of total and share, 2 more from the percentage
 
@@ -443,8 +442,5 @@ def top_debtors_per_building(ledger: Ledger, k: int = 3) -> DataFrame:
 
 
 def publish_monthly_statements(ledger: Ledger, year: int, month: int, source: str) -> DataFrame:
-    """Write every building's statement for one month to a fresh folder, and read it back.
-
-    Each run has its own folder, so a failed rerun loses nothing and an empty one leaves nothing old.
-    """
-    return materialize(statement_charges(ledger, year, month), new_run_dir(ledger.spark, source, f"statements-{year}-{month:02d}"))
+    """Publish every building's statement for one month, in place of an earlier run for that month."""
+    return published_table(ledger.spark, source, f"statements-{year}-{month:02d}").replace(statement_charges(ledger, year, month))

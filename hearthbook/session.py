@@ -46,7 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def dataset_dir(spark: SparkSession, source: str) -> str:
     """A stable folder under the shared folder for tables derived from one source location."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    where = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(where.encode()).hexdigest()[:10]
     name = os.path.basename(source.rstrip("/")) or "data"
     return f"{shared_dir(spark)}/hearthbook/{name}-{tag}"
 
