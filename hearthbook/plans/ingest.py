@@ -2,13 +2,16 @@
 
 Every import returns an `ImportResult`: the rows it loaded (with their action where the
 target is keyed), the reject log (source fields and one reason code per broken rule) and the
-complete new target table(s). Nothing is written here; `load.py` publishes the snapshots.
+complete new target table(s). What several of these are made from, the classified source rows
+and the changes, is passed to `keep`, which may store it; `load.py` does, so that a source is parsed
+once, and publishes the tables.
 Every source row is either loaded or has at least one reason, and running an import again
 on its own output changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,24 +30,33 @@ from hearthbook.operators.merge import change_log, reasons, reject_log, stable_i
 MAX_LONG = 9223372036854775807
 
 
+#: Takes a name, an intermediate result and rows to count in it by name, and returns the result or a stored copy.
+Keep = Callable[..., DataFrame]
+
+
+def as_is(name: str, df: DataFrame, **counts: Column) -> DataFrame:
+    return df
+
+
 @dataclass
 class ImportResult:
     """What an import produced.
 
-    loaded: the rows it loaded; rejects: one row per source row and broken rule; tables: the
-    complete new target tables; classified: every source row with its array of reasons;
-    counts: one row with the number of target rows inserted and updated.
+    loaded: the rows it loaded; rejects: one row per source row and broken rule; changes: the target
+    rows that are new or different; tables: the complete new target tables.
     """
     loaded: DataFrame
     rejects: DataFrame
+    changes: DataFrame
     tables: dict[str, DataFrame]
-    classified: DataFrame
-    counts: DataFrame
 
 
-def _action_counts(log: DataFrame) -> DataFrame:
-    return log.agg(F.count(F.when(F.col("action") == "INSERT", F.lit(1))).alias("inserted"),
-                   F.count(F.when(F.col("action") == "UPDATE", F.lit(1))).alias("updated"))
+def _keep_classified(keep: Keep, rows: DataFrame) -> DataFrame:
+    return keep("classified", rows, source_rows=F.lit(True), rejected_rows=F.size("reasons") > 0)
+
+
+def _keep_changes(keep: Keep, log: DataFrame) -> DataFrame:
+    return keep("changes", log, inserted=F.col("action") == "INSERT", updated=F.col("action") == "UPDATE")
 
 
 def _trim_all(df: DataFrame, cols) -> DataFrame:
@@ -88,7 +100,7 @@ def person_columns() -> list[Column]:
     ]
 
 
-def import_people(raw: DataFrame, people: DataFrame) -> ImportResult:
+def import_people(raw: DataFrame, people: DataFrame, keep: Keep = as_is) -> ImportResult:
     """Validate the people file, normalise clean rows and upsert them into people by national id.
 
     Reject reasons: blank_id, non_numeric_id (not all digits or above 32 bits), duplicate_id
@@ -99,20 +111,18 @@ def import_people(raw: DataFrame, people: DataFrame) -> ImportResult:
     rows = src.withColumn("person_id", parse_int_id(F.col("dni")))
     counts = rows.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
     rows = rows.join(counts, "person_id", "left")
-    classified = rows.withColumn("reasons", reasons(*person_row_rules(), (F.col("_n") > 1, "duplicate_id")))
+    classified = _keep_classified(keep, rows.withColumn(
+        "reasons", reasons(*person_row_rules(), (F.col("_n") > 1, "duplicate_id"))))
     clean = classified.where(F.size("reasons") == 0).select(*person_columns())
-    log = change_log(people, clean, ["person_id"])
-    return ImportResult(
-        loaded=log,
-        rejects=reject_log(classified, PERSON_FILE_COLUMNS),
-        tables={"people": upsert(people, clean, ["person_id"])},
-        classified=classified, counts=_action_counts(log),
-    )
+    changes = _keep_changes(keep, change_log(people, clean, ["person_id"]))
+    return ImportResult(changes, reject_log(classified, PERSON_FILE_COLUMNS), changes,
+                        {"people": upsert(people, changes, ["person_id"])})
 
 
 # Account-to-unit links
 
-def link_people_units(links: DataFrame, people: DataFrame, buildings: DataFrame, units: DataFrame) -> ImportResult:
+def link_people_units(links: DataFrame, people: DataFrame, buildings: DataFrame, units: DataFrame,
+                      keep: Keep = as_is) -> ImportResult:
     """Assign each unit its paying person from the account-to-unit file.
 
     Reject reasons: unknown_building (no or several buildings with that name, ignoring case
@@ -139,21 +149,19 @@ def link_people_units(links: DataFrame, people: DataFrame, buildings: DataFrame,
     ok = first.where(F.size("reasons") == 0)
     conflicts = (ok.groupBy("unit_id").agg(F.countDistinct("person_id").alias("_persons"))
                  .where(F.col("_persons") > 1).select("unit_id", F.lit(True).alias("_conflict")))
-    classified = first.join(conflicts, "unit_id", "left").withColumn(
+    classified = _keep_classified(keep, first.join(conflicts, "unit_id", "left").withColumn(
         "reasons", F.when(F.col("_conflict"), F.array_append("reasons", F.lit("conflicting_link")))
-                    .otherwise(F.col("reasons")))
+                    .otherwise(F.col("reasons"))))
     assigned = classified.where(F.size("reasons") == 0).select("unit_id", "person_id").distinct()
     before = units.select("unit_id", F.col("person_id").alias("previous_person_id"))
-    loaded = assigned.join(before, "unit_id").select(
+    loaded = keep("changes", assigned.join(before, "unit_id").select(
         "unit_id", "person_id", "previous_person_id",
-        (F.col("previous_person_id").isNull() | (F.col("previous_person_id") != F.col("person_id"))).alias("changed"))
-    new_units = (units.join(assigned.withColumnRenamed("person_id", "_new_person"), "unit_id", "left")
+        (F.col("previous_person_id").isNull() | (F.col("previous_person_id") != F.col("person_id"))).alias("changed")),
+        inserted=F.lit(False), updated=F.col("changed"))
+    new_units = (units.join(loaded.select("unit_id", F.col("person_id").alias("_new_person")), "unit_id", "left")
                  .withColumn("person_id", F.coalesce(F.col("_new_person"), F.col("person_id")))
                  .select(*units.columns))
-    counts = loaded.agg(F.lit(0).cast("long").alias("inserted"),
-                        F.count(F.when(F.col("changed"), F.lit(1))).alias("updated"))
-    return ImportResult(loaded=loaded, rejects=reject_log(classified, UNIT_LINK_COLUMNS),
-                        tables={"units": new_units}, classified=classified, counts=counts)
+    return ImportResult(loaded, reject_log(classified, UNIT_LINK_COLUMNS), loaded, {"units": new_units})
 
 
 # Ordinary expense documents
@@ -212,13 +220,13 @@ def _accepted_ordinary(classified: DataFrame) -> DataFrame:
 
 
 def import_ordinary_expenses(docs: DataFrame, buildings: DataFrame, statements: DataFrame, expenses: DataFrame,
-                             year: int, due1_day: int = 10, due2_day: int = 20) -> ImportResult:
+                             year: int, due1_day: int = 10, due2_day: int = 20, keep: Keep = as_is) -> ImportResult:
     """One statement per building and month, one ordinary line per parseable category field.
 
     Reject reasons: empty_document, unknown_building, bad_month, conflicting_document and
     bad_amount (that field gives no line; the others still load).
     """
-    classified = _ordinary_classified(docs, buildings, year)
+    classified = _keep_classified(keep, _ordinary_classified(docs, buildings, year))
     accepted = _accepted_ordinary(classified).dropDuplicates(["building_id", "month"])
     lines = accepted.select("building_id", "year", "month", F.explode(F.array(*[
         F.struct(F.lit(c).alias("category"), parse_money(F.col(c)).alias("amount")) for c in ORDINARY_CATEGORIES
@@ -235,21 +243,18 @@ def import_ordinary_expenses(docs: DataFrame, buildings: DataFrame, statements:
                                                                          F.col("expense_id").alias("_old_id"))
     existing = existing.groupBy("statement_id", "category").agg(F.min("_old_id").alias("_old_id"))
     stored = stored.join(existing, ["statement_id", "category"], "left")
-    counts = stored.agg(F.count(F.when(F.col("_old_id").isNull(), F.lit(1))).alias("inserted"),
-                        F.count(F.when(F.col("_old_id").isNotNull(), F.lit(1))).alias("updated"))
-    stored = stored.select(F.coalesce("_old_id", "_new_id").alias("expense_id"), "statement_id", "expense_type",
-                           "category", "amount")
-    new_expenses = upsert(expenses, stored, ["expense_id"])
+    changes = _keep_changes(keep, stored.select(
+        F.when(F.col("_old_id").isNull(), "INSERT").otherwise("UPDATE").alias("action"),
+        F.coalesce("_old_id", "_new_id").alias("expense_id"), "statement_id", "expense_type", "category", "amount"))
     return ImportResult(
         loaded=lines.select("building_id", "year", "month", "category", "amount"),
-        rejects=reject_log(classified, ["doc_id", *EXPENSE_DOC_FIELDS]),
-        tables={"statements": all_statements, "expenses": new_expenses},
-        classified=classified, counts=counts,
+        rejects=reject_log(classified, ["doc_id", *EXPENSE_DOC_FIELDS]), changes=changes,
+        tables={"statements": all_statements, "expenses": upsert(expenses, changes, ["expense_id"])},
     )
 
 
 def import_extraordinary_expenses(docs: DataFrame, buildings: DataFrame, statements: DataFrame,
-                                  expenses: DataFrame, year: int) -> ImportResult:
+                                  expenses: DataFrame, year: int, keep: Keep = as_is) -> ImportResult:
     """Attach instalments of building works to existing statements of the year.
 
     `statements` must already include those the ordinary import of the same year creates.
@@ -279,7 +284,7 @@ def import_extraordinary_expenses(docs: DataFrame, buildings: DataFrame, stateme
     months = statements.where(F.col("year") == year).select("building_id", "month").distinct() \
                        .withColumn("_has_statement", F.lit(True))
     rows = rows.join(months, ["building_id", "month"], "left")
-    classified = rows.withColumn("reasons", reasons(
+    classified = _keep_classified(keep, rows.withColumn("reasons", reasons(
         (F.col("building_id").isNull(), "unknown_building"),
         (F.col("month").isNull(), "bad_month"),
         (bad_instalment, "bad_instalment"),
@@ -287,7 +292,7 @@ def import_extraordinary_expenses(docs: DataFrame, buildings: DataFrame, stateme
         (F.col("_amounts") > 1, "conflicting_document"),
         (F.col("building_id").isNotNull() & F.col("month").isNotNull() & F.col("_has_statement").isNull(),
          "no_statement"),
-    ))
+    )))
     loaded = (classified.where(F.size("reasons") == 0)
               .select("building_id", "year", "month", F.col("_detail").alias("detail"),
                       F.col("_inst").alias("instalment"), F.col("_total").alias("instalments_total"),
@@ -300,12 +305,9 @@ def import_extraordinary_expenses(docs: DataFrame, buildings: DataFrame, stateme
         stable_id(F.lit("instalment"), "statement_id", F.coalesce("detail", F.lit("")), "instalment").alias("expense_id"),
         "statement_id", F.lit(EXTRAORDINARY).alias("expense_type"),
         F.coalesce("detail", F.lit("")).alias("category"), F.col("amount").cast("decimal(18,2)"))
-    return ImportResult(
-        loaded=loaded,
-        rejects=reject_log(classified, ["doc_id", *INSTALMENT_DOC_FIELDS]),
-        tables={"expenses": upsert(expenses, stored, ["expense_id"])},
-        classified=classified, counts=_action_counts(change_log(expenses, stored, ["expense_id"])),
-    )
+    changes = _keep_changes(keep, change_log(expenses, stored, ["expense_id"]))
+    return ImportResult(loaded, reject_log(classified, ["doc_id", *INSTALMENT_DOC_FIELDS]), changes,
+                        {"expenses": upsert(expenses, changes, ["expense_id"])})
 
 
 # Bank payments
@@ -353,13 +355,14 @@ def bank_row_rules() -> list[tuple[Column, str]]:
     ]
 
 
-def import_payments(raw: DataFrame, people: DataFrame, units: DataFrame, payments: DataFrame) -> ImportResult:
+def import_payments(raw: DataFrame, people: DataFrame, units: DataFrame, payments: DataFrame,
+                    keep: Keep = as_is) -> ImportResult:
     """Load the bank's payment file, find each payment's unit by account and upsert by payment id.
 
     Reject reasons: bad_id, bad_date, bad_amount and duplicate_id. A payment whose account is
     unknown, shared or belongs to a person with several units loads with a NULL unit.
     """
-    classified = _bank_reasons(classify_bank_rows(raw))
+    classified = _keep_classified(keep, _bank_reasons(classify_bank_rows(raw)))
     clean = (classified.where(F.size("reasons") == 0)
              .select(F.col("_id").alias("payment_id"), F.col("account"), F.col("_date").alias("paid_on"),
                      F.col("_amount").alias("amount"))
@@ -367,40 +370,32 @@ def import_payments(raw: DataFrame, people: DataFrame, units: DataFrame, payment
     resolved = clean.join(account_units(people, units), "account", "left").select(
         F.col("payment_id").cast("long"), F.col("unit_id").cast("long"), "paid_on",
         F.col("amount").cast("decimal(18,2)"))
-    log = change_log(payments, resolved, ["payment_id"])
-    return ImportResult(
-        loaded=log,
-        rejects=reject_log(classified, BANK_FILE_COLUMNS),
-        tables={"payments": upsert(payments, resolved, ["payment_id"])},
-        classified=classified, counts=_action_counts(log),
-    )
+    changes = _keep_changes(keep, change_log(payments, resolved, ["payment_id"]))
+    return ImportResult(changes, reject_log(classified, BANK_FILE_COLUMNS), changes,
+                        {"payments": upsert(payments, changes, ["payment_id"])})
 
 
 # Buildings and units from the administrator's own files
 
-def import_buildings(names: DataFrame, buildings: DataFrame) -> ImportResult:
+def import_buildings(names: DataFrame, buildings: DataFrame, keep: Keep = as_is) -> ImportResult:
     """Upsert building names read from workbooks; names match ignoring case and spacing.
 
     A matched building takes the file's (trimmed) spelling; a new name gets an id derived from
     its match key. Blank names are rejected (blank_name).
     """
     rows = names.select("name", F.trim("name").alias("_name"), match_key("name").alias("_bkey"))
-    classified = rows.withColumn("reasons", reasons((is_blank(F.col("name")), "blank_name")))
+    classified = _keep_classified(keep, rows.withColumn("reasons", reasons((is_blank(F.col("name")), "blank_name"))))
     clean = classified.where(F.size("reasons") == 0).groupBy("_bkey").agg(F.min("_name").alias("name"))
     known = buildings.select(match_key("name").alias("_bkey"), "building_id")
     known = known.groupBy("_bkey").agg(F.min("building_id").alias("building_id"))
     source = clean.join(known, "_bkey", "left").select(
         F.coalesce(F.col("building_id"), stable_id(F.lit("building"), "_bkey")).alias("building_id"), "name")
-    log = change_log(buildings, source, ["building_id"])
-    return ImportResult(
-        loaded=log,
-        rejects=reject_log(classified, ["name"]),
-        tables={"buildings": upsert(buildings, source, ["building_id"])},
-        classified=classified, counts=_action_counts(log),
-    )
+    changes = _keep_changes(keep, change_log(buildings, source, ["building_id"]))
+    return ImportResult(changes, reject_log(classified, ["name"]), changes,
+                        {"buildings": upsert(buildings, changes, ["building_id"])})
 
 
-def import_units(raw: DataFrame, buildings: DataFrame, units: DataFrame) -> ImportResult:
+def import_units(raw: DataFrame, buildings: DataFrame, units: DataFrame, keep: Keep = as_is) -> ImportResult:
     """Upsert units from the tab-separated units file, keyed by building and unit number.
 
     Reject reasons: unknown_building, bad_unit_no, bad_share (not a number in (0, 100]) and
@@ -419,12 +414,12 @@ def import_units(raw: DataFrame, buildings: DataFrame, units: DataFrame) -> Impo
     versions = (rows.where("_usable").select("building_id", "_unit_no", "floor", "door", "_share").distinct()
                 .groupBy("building_id", "_unit_no").agg(F.count(F.lit(1)).alias("_versions")))
     rows = rows.join(versions, ["building_id", "_unit_no"], "left")
-    classified = rows.withColumn("reasons", reasons(
+    classified = _keep_classified(keep, rows.withColumn("reasons", reasons(
         (F.col("building_id").isNull(), "unknown_building"),
         (F.col("_unit_no").isNull(), "bad_unit_no"),
         (~F.coalesce((F.col("_share") > 0) & (F.col("_share") <= 100), F.lit(False)), "bad_share"),
         (F.col("_versions") > 1, "duplicate_unit"),
-    ))
+    )))
     clean = (classified.where(F.size("reasons") == 0)
              .select("building_id", F.col("_unit_no").alias("unit_no"), "floor", "door",
                      F.col("_share").alias("share_pct")).distinct())
@@ -434,10 +429,6 @@ def import_units(raw: DataFrame, buildings: DataFrame, units: DataFrame) -> Impo
         F.coalesce(F.col("unit_id"), stable_id(F.lit("unit"), "building_id", "unit_no")).alias("unit_id"),
         "building_id", "unit_no", "floor", "door", "share_pct", "person_id",
     ).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["units"].fields])
-    log = change_log(units, source, ["unit_id"])
-    return ImportResult(
-        loaded=log,
-        rejects=reject_log(classified, UNIT_FILE_COLUMNS),
-        tables={"units": upsert(units, source, ["unit_id"])},
-        classified=classified, counts=_action_counts(log),
-    )
+    changes = _keep_changes(keep, change_log(units, source, ["unit_id"]))
+    return ImportResult(changes, reject_log(classified, UNIT_FILE_COLUMNS), changes,
+                        {"units": upsert(units, changes, ["unit_id"])})
