@@ -16,18 +16,17 @@ folder under the cluster's shared folder, so every call starts from the stored t
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.model import Ledger
-from hearthbook.operators.merge import materialize
-from hearthbook.plans import analytics, audits, billing, exports, fx, intervals, privacy, reports, reversals
+from hearthbook.operators.published import published_table
+from hearthbook.plans import analytics, audits, billing, exports, fx, intervals, privacy, reports, reversals, settlement
 from hearthbook.plans.load import LoadRun
 from hearthbook.session import new_run_dir
 
-# Salt for exported hashes when the caller gives none; real exports pass their own secret.
-DEFAULT_SALT = "hearthbook-export"
-
 # The year that the incoming expense documents are for: they name a month only.
 DOCUMENT_YEAR = 2026
 
@@ -136,6 +135,10 @@ def overdue_charges(spark: SparkSession, source: str) -> DataFrame:
     return billing.overdue_charges(_ledger(spark, source))
 
 
+def allocate_payments(spark: SparkSession, source: str) -> DataFrame:
+    return settlement.allocate_payments(_ledger(spark, source), new_run_dir(spark, source, "allocate_payments"))
+
+
 def monthly_statements_all(spark: SparkSession, source: str) -> DataFrame:
     ledger = _ledger(spark, source)
     year, month = latest_statement_month(ledger)
@@ -302,11 +305,26 @@ def import_reject_summary(spark: SparkSession, source: str, year: int = DOCUMENT
     return run.reject_summary()
 
 
+def load_changes(spark: SparkSession, source: str, year: int = DOCUMENT_YEAR) -> DataFrame:
+    """Every stored value that a full load overwrites."""
+    run = _load_run(spark, source, "load_changes", year)
+    run.run_all()
+    return run.overwritten_values()
+
+
+def onboard_buildings(spark: SparkSession, source: str) -> DataFrame:
+    """Register new buildings from the workbooks' rows, then add and update units from the units file."""
+    run = _load_run(spark, source, "onboard_buildings")
+    run.run_step("register_buildings")
+    return run.run_step("import_units").loaded.select(
+        "building_name", "unit_no", "action", "building_id", "unit_id", "floor", "door", "share_pct", "previous_share_pct")
+
+
 def close_month(spark: SparkSession, source: str, year: int = 2026, month: int = 1) -> DataFrame:
-    """Load all incoming files, then write every unit's bill for the month as a table of this run."""
+    """Load all incoming files, then publish every unit's bill for the month, in place of an earlier run's."""
     run = _load_run(spark, source, f"close-{year}-{month:02d}")
     run.run_all()
-    return materialize(billing.month_bills(run.ledger, year, month), f"{run.run_dir}/bills")
+    return published_table(spark, source, f"bills-{year}-{month:02d}").replace(billing.month_bills(run.ledger, year, month))
 
 
 def restated_balances(spark: SparkSession, source: str) -> DataFrame:
@@ -324,8 +342,10 @@ def payment_reversals(spark: SparkSession, source: str) -> DataFrame:
 
 # Privacy
 
-def hash_sensitive(spark: SparkSession, source: str) -> DataFrame:
-    return privacy.hash_sensitive(_ledger(spark, source), DEFAULT_SALT)
+def hash_sensitive(spark: SparkSession, source: str, salt: str | None = None) -> DataFrame:
+    """Exports made with one secret salt can be joined on their hashes. Without one, a random salt is drawn:
+    national ids are few enough to be found by trying them all if the salt is known."""
+    return privacy.hash_sensitive(_ledger(spark, source), salt or secrets.token_hex(16))
 
 
 def mask_sensitive(spark: SparkSession, source: str) -> DataFrame:

@@ -37,6 +37,20 @@ def change_log(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
                     *[F.col(c) for c in source.columns]))
 
 
+def changed_values(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Values that differ between two states of a table's rows: row_id, column_name, old_value and new_value, as text.
+
+    Rows are matched by `key`; those in one state only give nothing. NULL differs from every value but NULL.
+    """
+    columns = [c for c in before.columns if c != key]
+    new = after.select(F.col(key), *[F.col(c).alias(f"_new_{c}") for c in columns])
+    pairs = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_new_{c}")), F.struct(
+        F.lit(c).alias("column_name"), F.col(c).cast("string").alias("old_value"), F.col(f"_new_{c}").cast("string").alias("new_value")))
+        for c in columns])
+    return (before.join(new, key).select(F.col(key).cast("long").alias("row_id"), F.explode(F.array_compact(pairs)).alias("value"))
+            .select("row_id", "value.*"))
+
+
 def reasons(*rules: tuple[Column, str]) -> Column:
     """Array of reason codes, one for each rule whose condition is true (NULL counts as false)."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in rules]))

@@ -122,7 +122,7 @@ def round_ratio(amount: Column, num: Column, den: Column, scale: int = 2) -> Col
 
 def sequence_within_groups(df: DataFrame, group: str | Column, order: Sequence[str | Column],
                            carry: Sequence[str] = (), seq_col: str = "seq",
-                           prev_prefix: str = "prev_", weight: str | None = None) -> DataFrame:
+                           prev_prefix: str = "prev_", weight: str | None = None, seq_type: str = "int") -> DataFrame:
     """Number rows 1..n within each group in `order` and attach the previous row's `carry`
     columns, without putting a whole group into one task.
 
@@ -135,7 +135,8 @@ def sequence_within_groups(df: DataFrame, group: str | Column, order: Sequence[s
 
     `group` may be a constant column to number all rows in one global order. When `carry` is
     used, `order` must be ascending column names. With `weight`, a row stands for that many
-    consecutive positions and `seq_col` is the first of them.
+    consecutive positions and `seq_col` is the first of them. Groups of over two billion positions
+    need the `seq_type` long.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -166,7 +167,7 @@ def sequence_within_groups(df: DataFrame, group: str | Column, order: Sequence[s
         *([F.lag("_last").over(across).alias("_prev_last")] if carry else []),
     )
     out = local.join(offsets, ["_part", "_group"])
-    out = out.withColumn(seq_col, (F.col("_lseq") + F.col("_offset")).cast("int"))
+    out = out.withColumn(seq_col, (F.col("_lseq") + F.col("_offset")).cast(seq_type))
     for c in carry:
         out = out.withColumn(
             f"{prev_prefix}{c}",

@@ -22,8 +22,8 @@ from hearthbook.functions.columns import (
     parse_month_es,
 )
 from hearthbook.model import (
-    BANK_FILE_COLUMNS, EXTRAORDINARY, ORDINARY, ORDINARY_CATEGORIES, PERSON_FILE_COLUMNS, SCHEMAS,
-    UNIT_FILE_COLUMNS, UNIT_LINK_COLUMNS, Ledger,
+    BANK_FILE_COLUMNS, EXTRAORDINARY, ORDINARY, ORDINARY_CATEGORIES, PERSON_FILE_COLUMNS, UNIT_FILE_COLUMNS,
+    UNIT_LINK_COLUMNS, Ledger,
 )
 from hearthbook.operators.merge import change_log, reasons, reject_log, stable_id, upsert
 
@@ -377,58 +377,63 @@ def import_payments(raw: DataFrame, people: DataFrame, units: DataFrame, payment
 
 # Buildings and units from the administrator's own files
 
-def import_buildings(names: DataFrame, buildings: DataFrame, keep: Keep = as_is) -> ImportResult:
+def import_buildings(names: DataFrame, buildings: DataFrame, keep: Keep = as_is, rename: bool = True) -> ImportResult:
     """Upsert building names read from workbooks; names match ignoring case and spacing.
 
-    A matched building takes the file's (trimmed) spelling; a new name gets an id derived from
-    its match key. Blank names are rejected (blank_name).
+    A new name gets an id derived from its match key. With `rename`, a matched building takes the file's
+    (trimmed) spelling; otherwise stored buildings stay as they are. Blank names are rejected (no_name).
     """
-    rows = names.select("name", F.trim("name").alias("_name"), match_key("name").alias("_bkey"))
-    classified = _keep_classified(keep, rows.withColumn("reasons", reasons((is_blank(F.col("name")), "blank_name"))))
+    rows = names.withColumn("_name", F.trim("name")).withColumn("_bkey", match_key("name"))
+    classified = _keep_classified(keep, rows.withColumn("reasons", reasons((is_blank(F.col("name")), "no_name"))))
     clean = classified.where(F.size("reasons") == 0).groupBy("_bkey").agg(F.min("_name").alias("name"))
     known = buildings.select(match_key("name").alias("_bkey"), "building_id")
     known = known.groupBy("_bkey").agg(F.min("building_id").alias("building_id"))
-    source = clean.join(known, "_bkey", "left").select(
+    matched = clean.join(known, "_bkey", "left")
+    if not rename:
+        matched = matched.where(F.col("building_id").isNull())
+    source = matched.select(
         F.coalesce(F.col("building_id"), stable_id(F.lit("building"), "_bkey")).alias("building_id"), "name")
     changes = _keep_changes(keep, change_log(buildings, source, ["building_id"]))
-    return ImportResult(changes, reject_log(classified, ["name"]), changes,
+    return ImportResult(changes, reject_log(classified, names.columns), changes,
                         {"buildings": upsert(buildings, changes, ["building_id"])})
 
 
 def import_units(raw: DataFrame, buildings: DataFrame, units: DataFrame, keep: Keep = as_is) -> ImportResult:
     """Upsert units from the tab-separated units file, keyed by building and unit number.
 
-    Reject reasons: unknown_building, bad_unit_no, bad_share (not a number in (0, 100]) and
-    duplicate_unit (one building and unit number on several different rows). Existing units
-    keep their id and person; new units get an id derived from their key.
+    Reject reasons: unknown_building (no or several buildings with that name), bad_unit_no, bad_share (not
+    a number in (0, 100]), and, among the rows without these, conflicting_unit (one building and unit
+    number with different values) and ambiguous_unit (several stored units fit). Existing units keep their
+    id and person; new units get an id derived from their key. The changes also tell the building's match
+    key and the share that was stored before.
     """
     src = raw.toDF(*UNIT_FILE_COLUMNS)
     rows = _trim_all(src, UNIT_FILE_COLUMNS)
-    rows = rows.join(building_lookup(buildings), match_key("building") == F.col("_bkey"), "left").drop("_bkey")
+    rows = rows.join(building_lookup(buildings), match_key("building") == F.col("_bkey"), "left")
     share = F.when(F.col("share_pct").rlike(r"^[0-9]+([.,][0-9]{1,4})?\z"),
                    F.regexp_replace("share_pct", ",", ".").try_cast("decimal(7,4)"))
     rows = rows.select("*", parse_int_id(F.col("unit_no")).cast("int").alias("_unit_no"), share.alias("_share"))
-    usable = F.col("building_id").isNotNull() & F.col("_unit_no").isNotNull() & (F.col("_share") > 0) \
-        & (F.col("_share") <= 100)
-    rows = rows.withColumn("_usable", usable)
-    versions = (rows.where("_usable").select("building_id", "_unit_no", "floor", "door", "_share").distinct()
-                .groupBy("building_id", "_unit_no").agg(F.count(F.lit(1)).alias("_versions")))
-    rows = rows.join(versions, ["building_id", "_unit_no"], "left")
+    good_no = F.coalesce(F.col("_unit_no") >= 1, F.lit(False))
+    good_share = F.coalesce((F.col("_share") > 0) & (F.col("_share") <= 100), F.lit(False))
+    rows = rows.withColumn("_usable", F.col("building_id").isNotNull() & good_no & good_share)
+    key = ["building_id", "_unit_no"]
+    versions = (rows.where("_usable").select(*key, "floor", "door", "_share").distinct()
+                .groupBy(*key).agg(F.count(F.lit(1)).alias("_versions")))
+    current = units.groupBy("building_id", F.col("unit_no").alias("_unit_no")).agg(
+        F.count(F.lit(1)).alias("_fitting"), F.first("unit_id").alias("_unit_id"), F.first("person_id").alias("person_id"),
+        F.first("share_pct").alias("previous_share_pct"))
+    rows = rows.join(versions, key, "left").join(current, key, "left")
     classified = _keep_classified(keep, rows.withColumn("reasons", reasons(
         (F.col("building_id").isNull(), "unknown_building"),
-        (F.col("_unit_no").isNull(), "bad_unit_no"),
-        (~F.coalesce((F.col("_share") > 0) & (F.col("_share") <= 100), F.lit(False)), "bad_share"),
-        (F.col("_versions") > 1, "duplicate_unit"),
+        (~good_no, "bad_unit_no"),
+        (~good_share, "bad_share"),
+        (F.col("_usable") & (F.col("_versions") > 1), "conflicting_unit"),
+        (F.col("_usable") & (F.col("_fitting") > 1), "ambiguous_unit"),
     )))
-    clean = (classified.where(F.size("reasons") == 0)
-             .select("building_id", F.col("_unit_no").alias("unit_no"), "floor", "door",
-                     F.col("_share").alias("share_pct")).distinct())
-    current = units.select("unit_id", "building_id", "unit_no", "person_id")
-    matched = clean.join(current, ["building_id", "unit_no"], "left")
-    source = matched.select(
-        F.coalesce(F.col("unit_id"), stable_id(F.lit("unit"), "building_id", "unit_no")).alias("unit_id"),
-        "building_id", "unit_no", "floor", "door", "share_pct", "person_id",
-    ).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["units"].fields])
+    source = (classified.where(F.size("reasons") == 0)
+              .select(F.coalesce("_unit_id", stable_id(F.lit("unit"), "building_id", "_unit_no")).alias("unit_id"), "building_id",
+                      F.col("_unit_no").alias("unit_no"), "floor", "door", F.col("_share").alias("share_pct"), "person_id",
+                      F.col("_bkey").alias("building_name"), "previous_share_pct").distinct())
     changes = _keep_changes(keep, change_log(units, source, ["unit_id"]))
     return ImportResult(changes, reject_log(classified, UNIT_FILE_COLUMNS), changes,
                         {"units": upsert(units, changes, ["unit_id"])})
