@@ -23,14 +23,15 @@ RUN_COL = "run"
 VERSIONS = "_versions"
 
 
-def touched_partitions(current: DataFrame, rows: DataFrame, keys: Sequence[str], partition_by: Mapping[str, str]) -> list[tuple]:
-    """The partitions that a merge of `rows` changes: where they belong, and where rows with their keys are now.
+def touched_partitions(current: DataFrame, rows: DataFrame, gone: DataFrame, keys: Sequence[str], partition_by: Mapping[str, str]) -> list[tuple]:
+    """The partitions that a merge changes: where `rows` belong, and where the rows with the keys in `gone` are now.
 
     Only keys and partition columns are read. The list is as long as the table has partitions, at most.
     """
     place = [F.expr(e).alias(name) for name, e in partition_by.items()]
-    before = current.join(rows.select(*keys), list(keys), "left_semi").select(*place).distinct()
-    return sorted(tuple(r) for r in rows.select(*place).distinct().union(before).distinct().collect())
+    before = current.join(gone.select(*keys), list(keys), "left_semi").select(*place).distinct()
+    found = rows.select(*place).distinct().union(before).distinct().collect()
+    return sorted((tuple(r) for r in found), key=str)
 
 
 def in_partitions(partitions: Sequence[tuple], partition_by: Mapping[str, str]) -> Column:
@@ -98,22 +99,31 @@ class PublishedTable:
         self._commit(*self._write(rows))
         return self.read()
 
-    def merge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def merge(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
         """Rows with a known key replace the stored ones, others are added; keys must be unique in `rows`.
 
-        Only the partitions that gain or lose a row are written anew. A row whose new partition differs
-        from its old one leaves the old one.
+        Stored rows whose key is in `removed` but not in `rows` go. Only the partitions that gain or lose a row
+        are written anew. A row whose new partition differs from its old one leaves the old one. If nothing
+        differs from what is stored, no version is added.
         """
         if not self.versions():
             return self.replace(rows)
-        current = self.read()
+        current, keys = self.read(), list(keys)
         rows = rows.select(*[c for c in rows.columns if c not in self.partition_by],
-                           *[F.expr(e).cast("int").alias(name) for name, e in self.partition_by.items()])
-        touched = touched_partitions(current, rows, keys, {name: name for name in self.partition_by})
+                           *[F.expr(e).cast("int").alias(name) for name, e in self.partition_by.items()]).select(*current.columns)
+        known = current.join(rows.select(*keys), keys, "left_semi")
+        changed = rows.subtract(known.select(*current.columns))
+        gone = changed.select(*keys)
+        if removed is not None:
+            gone = gone.unionByName(removed.select(*keys).join(rows.select(*keys), keys, "left_anti"))
+        places = {name: name for name in self.partition_by}
+        touched = touched_partitions(current, changed, gone, keys, places)
+        if not touched:
+            return current
         names = ["/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(self.partition_by, p)) for p in touched]
         parts = self._load(self.versions()[-1])["parts"]
-        kept = self._read_parts({n: parts[n] for n in names if n in parts}, current.schema).join(rows.select(*keys), list(keys), "left_anti")
-        schema, written = self._write(kept.unionByName(rows.select(*kept.columns)))
+        kept = self._read_parts({n: parts[n] for n in names if n in parts}, current.schema).join(gone, keys, "left_anti")
+        schema, written = self._write(kept.unionByName(changed))
         self._commit(schema, {**{n: run for n, run in parts.items() if n not in names}, **written})
         return self.read()
 

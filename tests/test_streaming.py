@@ -8,7 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from hearthbook.model import PERSON_FILE_COLUMNS, SCHEMAS, Ledger
+from hearthbook.model import BANK_FILE_COLUMNS, PAYMENT_MONTH, PERSON_FILE_COLUMNS, SCHEMAS, Ledger
+from hearthbook.operators.published import PublishedTable
 from hearthbook.plans import ingest
 from hearthbook.streaming import alerts, collections, imports
 
@@ -68,19 +69,33 @@ BANK_2 = [("1002", "06/01/2026", "1" * 22, "50"),         # identical copy: coun
 def test_bank_stream_equals_batch_import(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     people, units = spark.createDataFrame(PEOPLE, SCHEMAS["people"]), spark.createDataFrame(UNITS, SCHEMAS["units"])
+    # Payment 1003 was stored before the stream; 1002 was stored in another month.
+    stored = spark.createDataFrame([(1003, 1, D(2025, 12, 7), Decimal("1.00")), (1002, 2, D(2025, 11, 7), Decimal("2.00")),
+                                    (9, 2, D(2025, 10, 7), Decimal("9.00"))], SCHEMAS["payments"])
+    table = PublishedTable(spark, str(tmp_path / "payments"), PAYMENT_MONTH)
     schema = "payment_id string, paid_on string, account string, amount string"
+
+    def outcome():
+        return imports.received_payments(spark, state, people, units, stored)
+
+    def published():
+        return _rows(imports.publish_payments(spark, state, people, units, stored, table).select(*stored.columns))
+
     _land(spark, BANK_1, schema, landing)
-    imports.stream_bank_payments(spark, landing, people, units, state)
-    assert 1003 in [r[0] for r in imports.streamed_payments(spark, state).collect()]
-    imports.compact_outcomes(spark, state, imports.BANK_OUTCOMES)
+    imports.stream_bank_payments(spark, landing, state)
+    assert 1003 in [r.payment_id for r in outcome().loaded.collect()]
+    assert published() == _rows(outcome().tables["payments"])
+    imports.compact_received(spark, state, BANK_FILE_COLUMNS)
     _land(spark, BANK_2, schema, landing)
-    imports.stream_bank_payments(spark, landing, people, units, state)
-    empty = spark.createDataFrame([], SCHEMAS["payments"])
-    batch = ingest.import_payments(spark.createDataFrame(BANK_1 + BANK_2, schema), people, units, empty)
-    assert _rows(imports.streamed_payments(spark, state)) == _rows(batch.loaded.drop("action"))
-    assert sorted(map(tuple, imports.streamed_payment_rejects(spark, state).collect())) == \
-        sorted(map(tuple, batch.rejects.collect()))
-    assert [r[0] for r in imports.streamed_payments(spark, state).collect()].count(1003) == 0
+    imports.stream_bank_payments(spark, landing, state)
+    batch = ingest.import_payments(spark.createDataFrame(BANK_1 + BANK_2, schema), people, units, stored)
+    assert _rows(outcome().loaded) == _rows(batch.loaded)
+    assert sorted(map(tuple, outcome().rejects.collect())) == sorted(map(tuple, batch.rejects.collect()))
+    assert [r.payment_id for r in outcome().loaded.collect()].count(1003) == 0
+    # 1003 is back to what was stored, and publishing again changes nothing.
+    assert published() == _rows(batch.tables["payments"]) and (1003, 1, D(2025, 12, 7), Decimal("1.00")) in published()
+    versions = table.versions()
+    assert published() and table.versions() == versions
 
 
 PEOPLE_1 = [("ana", "gómez", "11111111", "ana@new.test", None, None, "1"),
@@ -96,15 +111,16 @@ def test_people_stream_retracts_repeated_ids(spark, tmp_path):
     schema = ", ".join(f"{c} string" for c in PERSON_FILE_COLUMNS)
     _land(spark, PEOPLE_1, schema, landing)
     imports.stream_people_import(spark, landing, state)
-    assert 33333333 in [r[1] for r in imports.streamed_people_changes(spark, state, people).collect()]
+    assert 33333333 in [r.person_id for r in imports.received_people(spark, state, people).loaded.collect()]
     _land(spark, PEOPLE_2, schema, landing)
     imports.stream_people_import(spark, landing, state)
-    imports.compact_outcomes(spark, state, imports.PEOPLE_OUTCOMES)
+    imports.compact_received(spark, state, PERSON_FILE_COLUMNS)
+    found = imports.received_people(spark, state, people)
     batch = ingest.import_people(spark.createDataFrame(PEOPLE_1 + PEOPLE_2, schema), people)
-    assert _rows(imports.streamed_people_changes(spark, state, people)) == _rows(batch.loaded)
-    assert sorted(map(tuple, imports.streamed_people_rejects(spark, state).collect())) == \
+    assert _rows(found.loaded) == _rows(batch.loaded)
+    assert sorted(map(tuple, found.rejects.collect())) == \
         sorted(map(tuple, batch.rejects.collect()))
-    assert _rows(imports.current_people(spark, state, people)) == _rows(batch.tables["people"])
+    assert _rows(found.tables["people"]) == _rows(batch.tables["people"])
 
 
 def test_late_fee_alerts_fire_when_due_date_passes(spark, tmp_path):
@@ -119,6 +135,10 @@ def test_late_fee_alerts_fire_when_due_date_passes(spark, tmp_path):
           SCHEMAS["payments"], landing)
     alerts.stream_late_fee_alerts(spark, landing, ledger, state)
     assert alerts.late_fee_alerts(spark, state).count() == 0        # 20 March not reached yet
+    # A payment misdated far ahead doesn't set off the alerts of all months to come.
+    _land(spark, [(9, 1, D(2099, 1, 1), Decimal("1.00"))], SCHEMAS["payments"], landing)
+    alerts.stream_late_fee_alerts(spark, landing, ledger, state)
+    assert alerts.late_fee_alerts(spark, state).count() == 0
     _land(spark, [(3, 2, D(2024, 3, 25), Decimal("30.00")), (4, 1, D(2024, 4, 11), Decimal("1.00"))],
           SCHEMAS["payments"], landing)
     alerts.stream_late_fee_alerts(spark, landing, ledger, state)
