@@ -219,6 +219,11 @@ def report_payment_intervals_xml(spark: SparkSession, source: str) -> DataFrame:
     return exports.payment_intervals_xml(_ledger(spark, source))
 
 
+def payment_history_document(spark: SparkSession, source: str) -> DataFrame:
+    """The payment interval report as one XML document, in numbered fragments."""
+    return exports.payment_history_fragments(_ledger(spark, source))
+
+
 def unit_payment_stats(spark: SparkSession, source: str) -> DataFrame:
     return intervals.unit_payment_stats(_ledger(spark, source))
 

@@ -10,8 +10,9 @@ import re
 from collections import Counter
 from decimal import Decimal
 
-from hearthbook.model import SCHEMAS
+from hearthbook.model import SCHEMAS, Ledger
 from hearthbook.plans import ingest
+from hearthbook.plans.load import LoadRun
 
 PEOPLE = [
     (11111111, "Ana", "Gómez", "ana@mail.test", "111", "0" * 22, 1),
@@ -146,3 +147,101 @@ def test_import_payments_follows_the_rules(spark):
     ])
     table = sorted(tuple(r) for r in result.tables["payments"].collect())
     assert [r[0] for r in table] == [500, 600, 1001, 1002, 1003, 1004, 1008]
+
+
+def test_links_give_units_their_payer(spark):
+    people = spark.createDataFrame(BANK_PEOPLE + [(44444444, "Leo", "Sol", None, None, "1" * 22, 0)], SCHEMAS["people"])
+    buildings = spark.createDataFrame([(1, "Torre  Norte"), (2, "Sur"), (3, "sur ")], SCHEMAS["buildings"])
+    units = spark.createDataFrame(BANK_UNITS + [(5, 1, 9, "3", "A", Decimal(1), None), (6, 1, 9, "3", "B", Decimal(1), None)], SCHEMAS["units"])
+    rows = [("0" * 22, " torre NORTE ", " 2 ", None, None), ("0" * 22, " torre NORTE ", " 2 ", None, None), ("3" * 22, "Torre Norte", "003", None, None),
+            ("0" * 22, "Torre Norte", "1", None, None), ("3" * 22, "Torre Norte", "1", None, None),   # one unit, two payers
+            ("0" * 22, "Sur", "1", None, None), ("0" * 22, "Torre Norte", "9", None, None), ("1" * 22, "Torre Norte", "4B", None, None)]
+    result = ingest.link_people_units(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), people, buildings, units)
+    assert sorted(map(tuple, result.loaded.collect())) == [(2, 11111111, 22222222, True), (3, 33333333, 33333333, False)]
+    reasons = Counter((r.account[0], r.unit_no, r.reason) for r in result.rejects.collect())
+    assert reasons == Counter([("0", "1", "conflicting_link"), ("3", "1", "conflicting_link"), ("0", "1", "unknown_building"), ("0", "1", "unknown_unit"),
+                               ("0", "9", "unknown_unit"), ("1", "4B", "unknown_unit"), ("1", "4B", "unknown_account")])
+    assert {r.unit_id: r.person_id for r in result.tables["units"].collect()} == {1: 11111111, 2: 11111111, 3: 33333333, 4: 33333333, 5: None, 6: None}
+
+
+DOCUMENTS = "doc_id struct<oid: string>, building_name string, month_name string, "
+
+
+def test_expense_documents_become_statements_and_lines(spark):
+    buildings = spark.createDataFrame([(1, "Torre Norte"), (2, "Sur")], SCHEMAS["buildings"])
+    statements = spark.createDataFrame([(10, 1, 2026, 1, dt.date(2026, 1, 5), dt.date(2026, 1, 9))], SCHEMAS["statements"])
+    expenses = spark.createDataFrame([(100, 10, 0, "water", Decimal("1.00"))], SCHEMAS["expenses"])
+    none = [None] * 4
+    rows = [(("a",), "torre  norte", "Enero ", "1.500,00", "abc", "0,00", *none), (("b",), "torre  norte", "Enero ", "1.500,00", "abc", "0,00", *none),
+            (("c",), "Sur", "marzo", None, None, None, None, None, "7", None), (("d",), "Sur", "abril", "1", None, None, *none),
+            (("e",), "Sur", "ABRIL", "2", None, None, *none), (("f",), "Oeste", "mayo", "1", None, None, *none), (("g",), "Sur", "mai", "1", None, None, *none),
+            (("h",), None, None, None, None, None, *none)]
+    schema = DOCUMENTS + "banking string, cleaning string, administration string, insurance string, general string, water string, power string"
+    result = ingest.import_ordinary_expenses(spark.createDataFrame(rows, schema), buildings, statements, expenses, 2026)
+    assert sorted(map(tuple, result.loaded.collect())) == [
+        (1, 2026, 1, "administration", 0), (1, 2026, 1, "banking", 1500), (2, 2026, 3, "water", 7)]
+    assert sorted((r.doc_id, r.reason) for r in result.rejects.collect()) == [
+        ("a", "bad_amount"), ("b", "bad_amount"), ("d", "conflicting_document"), ("e", "conflicting_document"), ("f", "unknown_building"),
+        ("g", "bad_month"), ("h", "empty_document")]
+    known, created = sorted(result.tables["statements"].collect(), key=lambda r: r.building_id)
+    assert known.statement_id == 10 and tuple(created)[1:] == (2, 2026, 3, dt.date(2026, 3, 10), dt.date(2026, 3, 20))
+    lines = {(r.statement_id, r.category): r.amount for r in result.tables["expenses"].collect()}
+    assert lines == {(10, "water"): 1, (10, "administration"): 0, (10, "banking"): 1500, (created.statement_id, "water"): 7}
+
+    works = [(("a",), "Sur", "marzo", "1", "3", "90,5", " bomba "), (("b",), "Sur", "marzo", "1", "3", "90,5", "bomba"), (("c",), "Sur", "marzo", "4", "3", "1", "x"),
+             (("d",), "Sur", "junio", "1", "3", "1", "x"), (("e",), "Sur", "marzo", "2", "3", "1", "y"), (("f",), "Sur", "marzo", "2", "3", "2", "y"),
+             (("g",), "Sur", "marzo", "0", "3", "-", "x"), (("h",), None, "marzo", "1", "1", "1", None)]
+    schema = DOCUMENTS + "instalment string, instalments_total string, amount string, detail string"
+    more = ingest.import_extraordinary_expenses(spark.createDataFrame(works, schema), buildings, result.tables["statements"], result.tables["expenses"], 2026)
+    assert sorted(map(tuple, more.loaded.collect())) == [(2, 2026, 3, "bomba", 1, 3, Decimal("90.50"))]
+    assert sorted((r.doc_id, r.reason) for r in more.rejects.collect()) == [
+        ("c", "bad_instalment"), ("d", "no_statement"), ("e", "conflicting_document"), ("f", "conflicting_document"), ("g", "bad_amount"),
+        ("g", "bad_instalment"), ("h", "unknown_building")]
+    assert [(r.statement_id, r.category, r.amount) for r in more.tables["expenses"].collect() if r.expense_type == 1] == [(created.statement_id, "bomba", Decimal("90.50"))]
+
+
+UNITS_FILE = "building string, unit_no string, floor string, door string, share_pct string"
+
+
+def test_new_buildings_bring_their_units(spark, tmp_path):
+    buildings = spark.createDataFrame([(1, "Torre Norte"), (2, "Doble"), (3, "DOBLE")], SCHEMAS["buildings"])
+    units = spark.createDataFrame(BANK_UNITS + [(5, 1, 9, "3", "A", Decimal(1), None), (6, 1, 9, "3", "B", Decimal(1), None)], SCHEMAS["units"])
+    names = spark.createDataFrame([("w", " torre  NORTE", None), ("w", "Nueva ", "x"), ("v", "NUEVA", None), ("w", " ", None), ("w", None, "y")],
+                                  "workbook string, name string, address string")
+    rows = [("nueva", "1", "1", "A", "12,5"), ("Nueva", " 1", "1", "A", "12.5000"), ("Nueva", "2", "1", "B", "1"), ("Nueva", "2", "1", "C", "1"),
+            ("Torre Norte", "2", "8", None, "99"), ("Torre Norte", "9", "3", "A", "1"), ("Doble", "1", "1", "A", "1"), ("Torre Norte", "0", "1", "A", "0"),
+            ("Torre Norte", "12B", "1", "A", "100.00001")]
+    ledger = Ledger(spark, "unused").with_tables(buildings=buildings, units=units)
+    run = LoadRun(ledger, str(tmp_path / "run"), files={"building_rows": names, "unit_rows": spark.createDataFrame(rows, UNITS_FILE)})
+    registered = run.run_step("register_buildings")
+    new = registered.loaded.collect()
+    assert [(r.action, r.name) for r in new] == [("INSERT", "NUEVA")] and registered.summary.first().rejected_rows == 2
+    step = run.run_step("import_units")
+    loaded = {(r.building_name, r.unit_no): r for r in step.loaded.collect()}
+    assert loaded.keys() == {("nueva", 1), ("torre norte", 2)}
+    first, known = loaded["nueva", 1], loaded["torre norte", 2]
+    assert (first.action, first.building_id, first.share_pct, first.previous_share_pct) == ("INSERT", new[0].building_id, Decimal("12.5"), None)
+    assert (known.action, known.unit_id, known.person_id, known.floor, known.door, known.share_pct, known.previous_share_pct) == (
+        "UPDATE", 2, 22222222, "8", None, 99, 25)
+    assert Counter(r.reason for r in step.rejects.collect()) == Counter(
+        {"conflicting_unit": 2, "ambiguous_unit": 1, "unknown_building": 1, "bad_unit_no": 2, "bad_share": 2})
+    again = LoadRun(run.ledger, str(tmp_path / "again"), files=run.files)
+    again.run_step("register_buildings"), again.run_step("import_units")
+    for table in ("buildings", "units"):
+        assert sorted(map(str, again.ledger.table(table).collect())) == sorted(map(str, run.ledger.table(table).collect()))
+
+
+def test_a_load_lists_the_values_it_overwrites(spark, tmp_path):
+    for name, rows in (("people", PEOPLE), ("payments", BANK_PAYMENTS), ("units", BANK_UNITS)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    people = [("Ana", "Gómez", "11111111", "ana@mail.test", None, "0" * 22, "0"), ("New", "One", "5", "a@b.c", None, None, "0")]
+    bank = [("500", "15/12/2025", None, "7"), ("600", "01/12/2025", "0" * 22, "2"), ("9", "01/12/2025", None, "2")]
+    files = {"person_rows": spark.createDataFrame(people, "a string, b string, c string, d string, e string, f string, g string"),
+             "bank_rows": spark.createDataFrame(bank, "a string, b string, c string, d string")}
+    run = LoadRun(Ledger.load(spark, str(tmp_path)), str(tmp_path / "run"), files=files)
+    run.run_step("import_people"), run.run_step("import_payments")
+    assert {tuple(r) for r in run.overwritten_values().collect()} == {
+        ("people", 11111111, "phone", "111", None), ("payments", 500, "unit_id", "3", None),
+        ("payments", 500, "paid_on", "2025-11-15", "2025-12-15"), ("payments", 500, "amount", "1.00", "7.00")}
+    # Payment 500 moved to December; November holds nothing any more.
+    assert sorted((r.payment_id, r.paid_on.month) for r in run.ledger.payments.collect()) == [(9, 12), (500, 12), (600, 12)]
