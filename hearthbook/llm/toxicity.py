@@ -56,6 +56,17 @@ def lowest_share(part: np.ndarray, whole: np.ndarray, deviations: float) -> np.n
     return (share + z / 2 - np.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
 
 
+def _places(texts: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted `features` the texts have: text numbers, and places among the features."""
+    if len(features) == 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = []
+    for text in texts:
+        at = np.searchsorted(features, text)
+        found.append(at[features[np.minimum(at, len(features) - 1)] == text])
+    return np.repeat(np.arange(len(texts)), [len(at) for at in found]), np.concatenate(found)
+
+
 def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 400,
              rate: float = 0.1, penalty: float = 3e-4, slack: float = 0.05, min_purity: float = 0.5,
              deviations: float = 1.64) -> ToxicityModel:
@@ -72,22 +83,15 @@ def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
     base = float(np.log(prior / (1 - prior)))
     if not positive or not unlabelled:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -10.0)
-    size = 1 << FEATURE_BITS
-    in_positive = np.bincount(np.concatenate(positive), minlength=size)
-    in_unlabelled = np.bincount(np.concatenate(unlabelled), minlength=size)
+    # Only features of two toxic texts can get a weight, so the unlabelled texts are searched for no others.
+    features, in_positive = np.unique(np.concatenate(positive), return_counts=True)
+    features, in_positive = features[in_positive >= 2], in_positive[in_positive >= 2]
+    in_unlabelled = np.bincount(_places(unlabelled, features)[1], minlength=len(features))
     toxic = prior * len(unlabelled) / len(positive) * in_positive
-    features = np.flatnonzero((in_positive >= 2) & (lowest_share(toxic, np.maximum(in_unlabelled, toxic), deviations) >= min_purity))
+    features = features[lowest_share(toxic, np.maximum(in_unlabelled, toxic), deviations) >= min_purity]
     penalty = min(penalty, prior / len(positive))
-    slot = np.full(size, -1)
-    slot[features] = np.arange(len(features))
-
-    def rows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        at = slot[np.concatenate(texts)]
-        return text[at >= 0], at[at >= 0]
-
-    p_text, p_at = rows(positive)
-    u_text, u_at = rows(unlabelled)
+    p_text, p_at = _places(positive, features)
+    u_text, u_at = _places(unlabelled, features)
     weights, bias = np.zeros(len(features)), base
     m, v = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -40, 40)))
