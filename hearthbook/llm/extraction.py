@@ -5,8 +5,9 @@ words (both hashed to a few numbers), its length and its share of link text. The
 whole sequence both ways and decides for each block whether it belongs to the article.
 
 It learns from pages that name their parts: text whose nearest telling ancestor is an article is
-main text, text in a menu or a footer isn't. In training, telling tags are often hidden and blocks of
-other kinds are put between, so that the network also judges by words, length and neighbours.
+main text, text in a menu or a footer isn't. In training, each page is also shown with telling tags hidden,
+and with all of them turned into plain divisions with names of no meaning; blocks of other kinds are put
+between. So the network also judges by words, length and neighbours, where a page names nothing.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 48, 16, 16
 INPUTS = PATH_SLOTS + WORD_SLOTS + 4
 
+#: What follows a tag's name. A quote opens a value only after an equals sign; elsewhere it is a character like others.
+ATTRIBUTES = r"(?>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)"
 #: An svg may close itself, as icons often do; then the text after it isn't skipped.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(?P<skip>" + "|".join(SKIPPED) + r")\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
-                     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
-                     re.DOTALL | re.IGNORECASE)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b" + ATTRIBUTES + r"(?<=/)>|<(?P<skip>" + "|".join(SKIPPED) + r")\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
+                    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>" + ATTRIBUTES + r")(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+                    re.DOTALL | re.IGNORECASE)
 _named = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -238,18 +241,18 @@ class BlockLabeller:
                     self.weights[k] = self.weights[k] - rate * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(v[k] / (1 - 0.99 ** step)) + 1e-8)
 
 
-def train_labeller(pages: DataFrame, max_pages: int = 300, html_column: str = "html", seed: int = 0) -> BlockLabeller:
-    """Train on about max_pages pages, chosen by a hash of their text."""
+def train_labeller(pages: DataFrame, max_pages: int = 300, max_blocks: int = 400, html_column: str = "html", seed: int = 0) -> BlockLabeller:
+    """Train on the first max_blocks blocks of about max_pages pages, chosen by a hash of their text."""
     rows = pages.where(F.col(html_column).isNotNull()).select(F.col(html_column).alias("html"))
     share = min(1.0, max_pages / max(rows.count(), 1))
     picked = rows.where(F.xxhash64("html", F.lit(seed)) / F.lit(2.0 ** 64) + F.lit(0.5) < share).limit(2 * max_pages)
     draw = np.random.default_rng(seed)
     inputs, labels = [], []
     for (page,) in sorted(picked.collect()):
-        blocks = page_blocks(page)[:400]
+        blocks = page_blocks(page)[:max_blocks]
         if not blocks:
             continue
-        for hidden in (0.0, 0.7):
+        for hidden, renamed in ((0.0, False), (0.7, False), (0.0, True)):
             sequence = []
             for block in blocks:
                 if draw.random() < 0.1:
@@ -260,6 +263,9 @@ def train_labeller(pages: DataFrame, max_pages: int = 300, html_column: str = "h
                 sequence.append((block, weak_label(block.path)))
             shown = [b if draw.random() >= hidden else b._replace(path=tuple(n for n in b.path if n not in MAIN_PARTS + OTHER_PARTS))
                      for b, _ in sequence]
+            if renamed:
+                names = {name: ("div", f"part{draw.integers(1_000_000)}") for name in MAIN_PARTS + OTHER_PARTS}
+                shown = [b._replace(path=tuple(n for name in b.path for n in names.get(name, (name,)))) for b in shown]
             inputs.append(block_vectors(shown))
             labels.append(np.array([label for _, label in sequence]))
     model = BlockLabeller(seed)
