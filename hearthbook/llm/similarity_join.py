@@ -125,10 +125,34 @@ def may_be_similar(percent: int) -> Column:
     return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (bits * (100 + percent) <= (a + b) * (100 - percent))
 
 
+def parity_bits(mixed: np.ndarray) -> np.ndarray:
+    """A parity sketch that grows with the set: four to eight bits for each n-gram, in a power of two of words."""
+    words = np.zeros(max(1, (1 << max(len(mixed) - 1, 0).bit_length()) // 16), np.uint64)
+    place = mixed & np.uint64(64 * len(words) - 1)
+    np.bitwise_xor.at(words, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return words
+
+
+def odd_bits(a: str, b: str) -> Column:
+    """In how many bits two parity sketches differ; one of twice the other's length is folded first."""
+    length = F.least(F.size(a), F.size(b))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda s: F.when(F.size(s) > length, F.zip_with(F.slice(s, F.lit(1), length), F.slice(s, length + 1, length), xor)).otherwise(F.col(s))
+    return F.aggregate(F.zip_with(folded(a), folded(b), xor), F.lit(0), lambda n, word: n + F.bit_count(word))
+
+
 def compare(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a_id, b_id) of sets that are `percent` similar, by their n-grams."""
-    both = (pairs.join(grams.select(F.col("set_id").alias("a_id"), F.col("grams").alias("a_grams")), "a_id")
-            .join(grams.select(F.col("set_id").alias("b_id"), F.col("grams").alias("b_grams")), "b_id"))
+    """The pairs (a_id, b_id) of sets that are `percent` similar, by their n-grams.
+
+    The short sketches that chose the pairs say little about sets of a thousand n-grams or more. Sketches
+    in proportion to the sets leave out nearly all pairs without a link, before n-grams are sent.
+    """
+    side = lambda name, column: grams.select(F.col("set_id").alias(f"{name}_id"), F.col(column).alias(f"{name}_{column}"),
+                                             F.col("n_grams").alias(f"{name}_n"))
+    size = F.col("a_n") + F.col("b_n")
+    pairs = (pairs.join(side("a", "parity"), "a_id").join(side("b", "parity"), "b_id")
+             .where(odd_bits("a_parity", "b_parity") * (100 + percent) <= size * (100 - percent)).select("a_id", "b_id"))
+    both = pairs.join(side("a", "grams"), "a_id").join(side("b", "grams"), "b_id")
     common = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - common
     return both.where(common * 100 >= union * percent).select("a_id", "b_id")
@@ -213,20 +237,25 @@ def _links_to_leaders(opened: DataFrame, members: DataFrame, grams: DataFrame, p
 
 
 def _ngrams_of(docs: DataFrame, chosen: DataFrame, width: int, text: str, doc_id: str) -> DataFrame:
-    """The n-gram hashes of the sets of chosen documents: set_id, grams."""
+    """The n-gram hashes of the sets of chosen documents, with their number and a parity sketch."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = list(ngram_sets(batch.column(1), width))
             ends = np.concatenate([[0], np.cumsum([len(g) for g in grams])]).astype(np.int32)
             flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
-            ids = hash_ids(np.array([set_hash(scramble(g)) for g in grams], np.uint64))
+            mixed = [scramble(g) for g in grams]
+            ids = hash_ids(np.array([set_hash(m) for m in mixed], np.uint64))
+            parity = [parity_bits(m) for m in mixed]
+            words = np.concatenate([[0], np.cumsum([len(p) for p in parity])]).astype(np.int32)
+            bits = np.concatenate(parity) if parity else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), pa.array(hash_ids(flat)))], ["set_id", "grams"])
+                [pa.array(ids), pa.array(np.diff(ends).astype(np.int64)), pa.ListArray.from_arrays(pa.array(words), pa.array(bits.view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(hash_ids(flat)))], ["set_id", "n_grams", "parity", "grams"])
 
     rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(
         chosen, F.col("_id").eqNullSafe(F.col("_chosen_id")) & (F.xxhash64("text") == F.col("_chosen_hash"))).select("_id", "text")
-    return rows.mapInArrow(collect, "set_id long, grams array<long>").dropDuplicates(["set_id"])
+    return rows.mapInArrow(collect, "set_id long, n_grams long, parity array<long>, grams array<long>").dropDuplicates(["set_id"])
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
