@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.llm.tables import stored, without
@@ -174,10 +174,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     unlike sets pass for equal is possible, at odds of about 1 to 10^19 a pair.
     """
     sets = stored(describe_sets(docs, width, percent, text, doc_id), "ngram-sets")
-    token = sets.select("set_id", F.explode("tokens").alias("token"))
-    shared = (token.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("_last"))
-              .where(F.col("leader") < F.col("_last")).drop("_last"))
-    held = stored(token.join(shared, "token").distinct(), "shared-tokens")
+    # One shuffle brings the holders of each token together. Of equal sets the last row stays, and tokens
+    # that only one set has go.
+    holders = Window.partitionBy("token").orderBy("set_id")
+    held = stored(sets.select("set_id", F.explode("tokens").alias("token"))
+                  .withColumn("leader", F.first("set_id").over(holders)).withColumn("_next", F.lead("set_id").over(holders))
+                  .where(F.col("_next").isNull() & (F.col("set_id") != F.col("leader")) | (F.col("_next") != F.col("set_id")))
+                  .drop("_next"), "shared-tokens")
 
     # The groups, and the matrix of the tokens that each group's members have.
     members = held.groupBy("set_id").agg(F.min("leader").alias("group"))
