@@ -387,5 +387,9 @@ def expense_forecast(spark: SparkSession, source: str) -> DataFrame:
     return analytics.expense_forecast(_ledger(spark, source))
 
 
+def cash_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return analytics.cash_forecast(_ledger(spark, source))
+
+
 def partition_payments_by_month(spark: SparkSession, source: str) -> DataFrame:
     return analytics.partition_payments_by_month(_ledger(spark, source), source)

@@ -148,6 +148,35 @@ def expense_forecast(ledger: Ledger, horizon: int = 3) -> DataFrame:
     )
 
 
+def cash_forecast(ledger: Ledger, learn_until: tuple[int, int] = (2025, 6), horizon: int = 6) -> DataFrame:
+    """What each building will collect and spend in the `horizon` months after `learn_until`.
+
+    Both follow a least-squares line through the building's monthly totals up to then, and are never
+    below zero. A building with a single total is expected to repeat it; one with none gets null.
+    """
+    until = learn_until[0] * 12 + learn_until[1] - 1
+    units = ledger.units.select("unit_id", "building_id")
+    at = F.year("paid_on") * 12 + F.month("paid_on") - 1
+    collected = ledger.payments.join(units, "unit_id").select("building_id", at.alias("x"), "amount")
+    stmts = ledger.statements.select("statement_id", "building_id", (F.col("year") * 12 + F.col("month") - 1).alias("x"))
+    spent = ledger.expenses.join(stmts, "statement_id").select("building_id", "x", "amount")
+
+    def expected(rows: DataFrame, name: str) -> DataFrame:
+        totals = (rows.where((F.col("x") <= until) & F.col("amount").isNotNull())
+                  .groupBy("building_id", "x").agg(F.sum("amount").cast("double").alias("y")))
+        return totals.groupBy("building_id").agg(F.struct(
+            F.avg("y").alias("mean"), F.avg("x").alias("middle"), F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope")).alias(name))
+
+    months = F.explode(F.sequence(F.lit(until + 1), F.lit(until + horizon))).alias("x")
+    rows = (ledger.buildings.select("building_id").distinct()
+            .join(expected(collected, "in"), "building_id", "left").join(expected(spent, "out"), "building_id", "left")
+            .select("*", months))
+    value = lambda line: F.when(F.col(line).isNotNull(), F.greatest(
+        F.col(line)["mean"] + F.col(line)["slope"] * (F.col("x") - F.col(line)["middle"]), F.lit(0.0)))
+    return rows.select("building_id", F.floor(F.col("x") / 12).cast("int").alias("year"), (F.col("x") % 12 + 1).cast("int").alias("month"),
+                       value("in").alias("expected_collected"), value("out").alias("expected_spent"))
+
+
 def partition_payments_by_month(ledger: Ledger, source: str) -> DataFrame:
     """Publish payments as a table partitioned by year and month of payment, in place of an earlier run's."""
     table = published_table(ledger.spark, source, "payments_by_month", PAYMENT_MONTH)
