@@ -64,13 +64,20 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
 
     A combination becomes a rule if it occurs in min_support of the labelled URLs and min_confidence of
     those agree. Where a longer combination covers the very same URLs, only the longer one is kept: the
-    labels don't show that the shorter would hold for others. The number of combinations is
-    bounded by min_support and the length of a URL, not by the number of URLs.
+    labels don't show that the shorter would hold for others. Tokens that occur in exactly the same
+    URLs are mined as one, so that long paths that many URLs share don't multiply the combinations.
     """
     labelled = labelled.where(F.col("verdict").isNotNull() & F.col("tokens").isNotNull())
-    if labelled.isEmpty():
+    urls = labelled.count()
+    if not urls:
         return []
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    # Frequent tokens only: at most a URL's number of tokens divided by min_support.
+    held = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(20,0)").alias("url"))
+    inseparable = (held.groupBy("token").agg(F.count(F.lit(1)).alias("uses"), F.sum("url").alias("urls")).where(F.col("uses") >= min_support * urls)
+                   .groupBy("uses", "urls").agg(F.sort_array(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1).collect())
+    whole = {row["tokens"][0]: row["tokens"] for row in inseparable}
+    implied = F.array(*[F.lit(token) for tokens in whole.values() for token in tokens[1:]]).cast("array<string>")
+    baskets = labelled.select(F.concat(F.array_except("tokens", implied), F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).freqItemsets.collect()
     support = {frozenset(row["items"]): row["freq"] for row in found}
     covered = {items - {token} for items, n in support.items() if not any(t.startswith("verdict:") for t in items)
@@ -80,7 +87,8 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
         verdict = next((t for t in items if t.startswith("verdict:")), None)
         tokens = items - {verdict}
         if verdict and tokens and tokens not in covered and n >= min_confidence * support[tokens]:
-            rules.append(MinedRule(tokens, verdict.removeprefix("verdict:"), n / support[tokens], n))
+            every = frozenset(t for token in tokens for t in whole.get(token, (token,)))
+            rules.append(MinedRule(every, verdict.removeprefix("verdict:"), n / support[tokens], n))
     return sorted(rules, key=lambda r: (-r.confidence, -len(r.tokens), -r.support, sorted(r.tokens)))
 
 
