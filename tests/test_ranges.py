@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from hearthbook import jobs
 from hearthbook.model import Ledger
 from hearthbook.operators.ranges import join_range
+from hearthbook.operators.relational import sequence_within_groups
 from hearthbook.plans.billing import prorate_charges
+from hearthbook.plans.settlement import allocate_payments
+from hearthbook.session import new_run_dir
 
 
 @pytest.mark.parametrize("reach", [10, 10_000, 10 ** 15])
@@ -68,3 +72,26 @@ def test_settlements_equal_a_plain_loop(spark, small_dir):
     expected = {(unit, *row) for unit, entries in units.items() for row in plain_settlement(entries)}
     found = [tuple(r) for r in jobs.allocate_payments(spark, small_dir).collect()]
     assert set(found) == expected and len(found) == len(expected) > 1000
+
+
+def test_settlements_are_the_same_for_units_spread_over_many_tasks(spark, odd_dir):
+    """Refunds, several entries a day and ends that coincide, once in windows and once by range."""
+    ledger = Ledger.load(spark, odd_dir)
+    rows = [(k, 1 + k % 3, dt.date(2025, 1 + k % 5, 1 + k % 4), Decimal((k * 37) % 11 - 3) * 100) for k in range(200)]
+    ledger = ledger.with_tables(payments=ledger.payments.limit(0).unionAll(spark.createDataFrame(rows, ledger.payments.schema)))
+    found = [Counter(map(tuple, allocate_payments(ledger, new_run_dir(spark, odd_dir, "test"), limit).collect())) for limit in (10, 1000)]
+    assert found[0] == found[1] and found[0].total() > 100
+
+
+def test_entries_of_ordinary_units_are_not_multiplied_to_settle_them(spark, small_dir):
+    plan = jobs.allocate_payments(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Generate" not in plan
+
+
+def test_numbering_is_the_same_in_windows_and_in_parts(spark):
+    rows = spark.createDataFrame([(k % 3, (k * 7) % 50, k, 1 + k % 4) for k in range(150)], "g int, day int, id int, w int")
+
+    def numbered(large):
+        return {r.id: tuple(r) for r in sequence_within_groups(rows, "g", ["day", "id"], carry=["day"], weight="w", large=large).collect()}
+
+    assert numbered([]) == numbered([0, 2]) == numbered([0, 1, 2]) and len(numbered([1])) == 150
