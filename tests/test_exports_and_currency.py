@@ -75,6 +75,18 @@ def test_payment_history_fragments_form_one_document(ledger):
     assert "".join(whole[k] for k in sorted(whole)) == "".join(r.xml for r in fragments[1:-1])
 
 
+def test_copies_of_a_payment_count_in_averages_and_in_several_fragments(ledger):
+    """Seven lines a month: each payment counts seven times, and its copies lie in up to four fragments of two."""
+    more = plus(ledger, "expenses", *[(10 + k, 100, 0, "gas", D("1")) for k in range(6)])
+    stats = {r.unit_id: tuple(r)[1:] for r in intervals.unit_payment_stats(more).collect()}
+    # Unit 10 paid on the 15th and 25th of January, 5 and 15 days after the due date: 13 gaps, one of them of 10 days.
+    assert stats == {10: (14, 0, 10, 0, (6 * 5 + 7 * 15) // 13)}
+    fragments = exports.payment_history_fragments(more, fragment_rows=2).orderBy("position", "part").collect()
+    found = ET.fromstring("".join(r.xml for r in fragments)).findall(".//Pago")
+    assert [(int(p.get("OrdenPago")), p.get("DiasEntrePagos")) for p in found] == [(k, "10" if k == 8 else "0") for k in range(2, 15)]
+    assert all(r.xml.count("<Pago ") <= 2 for r in fragments)
+
+
 def test_payments_convert_at_the_last_earlier_rate(ledger):
     rated = with_rates(ledger, (date(2025, 1, 3), "3"), (date(2025, 1, 15), "7"), (date(2025, 2, 10), "0.5"))
     found = {r.payment_id: (r.rate_date, r.amount_usd) for r in fx.payments_in_dollars(rated).collect()}
