@@ -75,6 +75,12 @@ def test_payment_history_fragments_form_one_document(ledger):
     assert "".join(whole[k] for k in sorted(whole)) == "".join(r.xml for r in fragments[1:-1])
 
 
+def test_history_is_dealt_out_before_it_becomes_text(ledger):
+    plan = exports.payment_history_fragments(ledger)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan reads from the result down: no element is written below the step that deals payments out.
+    assert "<Pago" in plan and "<Pago" not in plan[plan.index("RepartitionByExpression [unit_id"):]
+
+
 def test_copies_of_a_payment_count_in_averages_and_in_several_fragments(ledger):
     """Seven lines a month: each payment counts seven times, and its copies lie in up to four fragments of two."""
     more = plus(ledger, "expenses", *[(10 + k, 100, 0, "gas", D("1")) for k in range(6)])
