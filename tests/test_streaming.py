@@ -57,6 +57,19 @@ def test_unit_month_paid_matches_batch(spark, tmp_path):
     assert _rows(collections.unit_month_paid(spark, state)) == _rows(batch)
 
 
+def test_batches_append_their_own_totals_and_compaction_adds_them_up(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    days = [D(2024, 1, 9), D(2024, 1, 2), D(2024, 1, 20)]
+    for k, day in enumerate(days):
+        _land(spark, [(k, 1, day, Decimal(10 ** k))], SCHEMAS["payments"], landing)
+        collections.stream_unit_month_paid(spark, landing, state)
+        written = spark.read.parquet(str(tmp_path / "state" / "updates" / f"batch_id={k}"))
+        assert [(r.paid, r.n_payments) for r in written.collect()] == [(Decimal(10 ** k), 1)]
+        if k < 2:
+            collections.compact_unit_month_paid(spark, state)
+    assert _rows(collections.unit_month_paid(spark, state)) == [(1, 2024, 1, Decimal("111.00"), 3, days[1], days[2])]
+
+
 BANK_1 = [("1001", "05/01/2026", "0" * 22, "100,00"), ("1002", "06/01/2026", "1" * 22, "50"),
           ("1003", "07/01/2026", "0" * 22, "7"), ("x", "07/01/2026", "0" * 22, "7"),
           ("1004", "99/01/2026", "0" * 22, "1")]
