@@ -44,7 +44,8 @@ DAILY_KEYS, UNIT_MONTH_KEYS, BUILDING_MONTH_KEYS = ["building_id", "paid_on"], [
 
 def _by_building(paid: DataFrame, units: DataFrame, period: list[str], amount: str) -> DataFrame:
     """Sums per unit and period (amount, n_payments), added up per building."""
-    known = paid.join(units.select("unit_id", "building_id"), "unit_id")
+    # A broadcast would send all units through the driver once for every micro-batch.
+    known = paid.join(units.select("unit_id", "building_id").hint("merge"), "unit_id")
     return known.groupBy("building_id", *period).agg(
         F.sum("n_payments").alias("n_payments"), F.sum("amount").cast("decimal(28,2)").alias(amount))
 

@@ -70,6 +70,12 @@ def test_batches_append_their_own_totals_and_compaction_adds_them_up(spark, tmp_
     assert _rows(collections.unit_month_paid(spark, state)) == [(1, 2024, 1, Decimal("111.00"), 3, days[1], days[2])]
 
 
+def test_units_are_not_broadcast_for_each_batch(spark):
+    payments, units = spark.createDataFrame([], SCHEMAS["payments"]), spark.createDataFrame(UNITS, SCHEMAS["units"])
+    for totals in (collections.daily_collections_totals,):
+        assert "Broadcast" not in totals(payments, units)._jdf.queryExecution().sparkPlan().toString()
+
+
 BANK_1 = [("1001", "05/01/2026", "0" * 22, "100,00"), ("1002", "06/01/2026", "1" * 22, "50"),
           ("1003", "07/01/2026", "0" * 22, "7"), ("x", "07/01/2026", "0" * 22, "7"),
           ("1004", "99/01/2026", "0" * 22, "1")]
