@@ -72,7 +72,7 @@ def test_batches_append_their_own_totals_and_compaction_adds_them_up(spark, tmp_
 
 def test_units_are_not_broadcast_for_each_batch(spark):
     payments, units = spark.createDataFrame([], SCHEMAS["payments"]), spark.createDataFrame(UNITS, SCHEMAS["units"])
-    for totals in (collections.daily_collections_totals,):
+    for totals in (collections.daily_collections_totals, collections.building_month_totals):
         assert "Broadcast" not in totals(payments, units)._jdf.queryExecution().sparkPlan().toString()
 
 
