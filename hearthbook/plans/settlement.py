@@ -52,7 +52,8 @@ def _meet_in_windows(entries: DataFrame) -> DataFrame:
     entry = F.struct(*NAMES)
     met = placed.select("unit_id", F.last(F.when(debit, entry), ignorenulls=True).over(from_end).alias("_debit"),
                         F.last(F.when(~debit, entry), ignorenulls=True).over(from_end).alias("_credit"))
-    return met.where(F.col("_debit").isNotNull() & F.col("_credit").isNotNull()).select(
+    # A credit that ends with a debit sees the next debit, which starts only after it; they don't overlap.
+    return met.where((F.col("_debit.low") <= F.col("_credit.high")) & (F.col("_credit.low") <= F.col("_debit.high"))).select(
         "unit_id", *[F.col(f"_{side}.{c}").alias(f"{side}_{c}") for side in ("debit", "credit") for c in NAMES])
 
 

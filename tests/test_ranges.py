@@ -74,17 +74,17 @@ def test_settlements_equal_a_plain_loop(spark, small_dir):
     assert set(found) == expected and len(found) == len(expected) > 1000
 
 
-def test_settlements_are_the_same_for_units_spread_over_many_tasks(spark, odd_dir):
+def test_settlements_are_the_same_for_units_spread_over_many_tasks(spark, small_ledger):
     """Refunds, several entries a day and ends that coincide, once in windows and once by range."""
-    ledger = Ledger.load(spark, odd_dir)
-    rows = [(k, 1 + k % 3, dt.date(2025, 1 + k % 5, 1 + k % 4), Decimal((k * 37) % 11 - 3) * 100) for k in range(200)]
+    ledger = Ledger.load(spark, small_ledger)
+    rows = [(k, 10 + k % 2, dt.date(2025, 1 + k % 5, 1 + k % 4), Decimal((k * 37) % 11 - 3) * 100) for k in range(400)]
     ledger = ledger.with_tables(payments=ledger.payments.limit(0).unionAll(spark.createDataFrame(rows, ledger.payments.schema)))
-    found = [Counter(map(tuple, allocate_payments(ledger, new_run_dir(spark, odd_dir, "test"), limit).collect())) for limit in (10, 1000)]
+    found = [Counter(map(tuple, allocate_payments(ledger, new_run_dir(spark, small_ledger, "test"), limit).collect())) for limit in (10, 1000)]
     assert found[0] == found[1] and found[0].total() > 100
 
 
-def test_entries_of_ordinary_units_are_not_multiplied_to_settle_them(spark, small_dir):
-    plan = jobs.allocate_payments(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+def test_entries_of_ordinary_units_are_not_multiplied_to_settle_them(spark, small_ledger):
+    plan = jobs.allocate_payments(spark, small_ledger)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan and "Generate" not in plan
 
 
