@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal as D
 
@@ -96,3 +97,17 @@ def test_expenses_by_category(ledger):
     assert found(audits.expense_category_trend(more)) == [
         (1, 2025, 1, "water", 600, None, None), (1, 2025, 2, "gas", 900, None, None), (1, 2025, 2, "water", 500, 600, -100)]
     assert {(r.category, r.amount, r.share) for r in audits.category_share_of_expenses(more).collect()} == {("water", 1100, 0.55), ("gas", 900, 0.45)}
+
+
+def test_split_payments_run_in_methods_that_the_jvm_compiles(spark, ledger):
+    # Longer ones than 8,000 bytes are interpreted for every payment.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for report in (reports.weekly_cash_flow(ledger, semantics="corrected"), reports.weekly_cash_flow_by_building(ledger),
+                       reports.collections_by_type(ledger, 2025, semantics="corrected")):
+            code = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
